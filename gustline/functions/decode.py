@@ -8,7 +8,7 @@ The declared reading schema is always applied; nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from gustline import schemas
@@ -68,15 +68,8 @@ def _double_field(text: Column, parsed: Column, field: str) -> Column:
     return F.when(quoted, F.lit(None).cast("double")).otherwise(v)
 
 
-def decode_reading(text: Column, schema: T.StructType = schemas.READING) -> Column:
-    """Decode JSON text into a reading struct.
-
-    Fields follow the declared schema. Missing fields and fields of the wrong
-    kind are null; a body that is not a JSON object yields a struct whose
-    fields are all null (a null body yields null).
-    """
-    parsed = _parse(text, schema)
-    fields = []
+def _fixed_fields(text: Column, parsed: Column, schema: T.StructType) -> list[Column]:
+    cols = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
             col = _string_field(text, parsed, f.name)
@@ -84,8 +77,20 @@ def decode_reading(text: Column, schema: T.StructType = schemas.READING) -> Colu
             col = _double_field(text, parsed, f.name)
         else:
             col = parsed[f.name]
-        fields.append(col.alias(f.name))
-    return F.when(parsed.isNotNull(), F.struct(*fields))
+        cols.append(col.alias(f.name))
+    return cols
+
+
+def decode_reading(text: Column, schema: T.StructType = schemas.READING) -> Column:
+    """Decode JSON text into a reading struct (as a single expression).
+
+    Fields follow the declared schema. Missing fields and fields of the wrong
+    kind are null; a body that is not a JSON object yields a struct whose
+    fields are all null (a null body yields null). For whole frames prefer
+    ``with_decoded``, which parses each body exactly once.
+    """
+    parsed = _parse(text, schema)
+    return F.when(parsed.isNotNull(), F.struct(*_fixed_fields(text, parsed, schema)))
 
 
 def is_json_object(text: Column) -> Column:
@@ -117,10 +122,29 @@ def event_time(seconds: Column) -> Column:
     return F.when(ok, F.timestamp_micros(F.round(seconds * F.lit(1_000_000.0)).cast("long")))
 
 
-def decoded_columns(payload: Column, schema: T.StructType = schemas.READING) -> list[Column]:
-    """The six reading fields and ``event_time`` decoded from a payload."""
-    rec = decode_reading(payload_text(payload), schema)
-    cols = [rec[f.name].alias(f.name) for f in schema.fields]
+_TEXT = "_payload_text"
+_PARSED = "_parsed_reading"
+
+
+def with_decoded(df: DataFrame, *keep: str, payload: str = "payload",
+                 schema: T.StructType = schemas.READING) -> DataFrame:
+    """``keep`` columns of ``df`` plus the reading fields decoded from
+    ``payload`` and ``event_time``.
+
+    The JSON parse is the dominant cost, so it runs exactly once per row: it
+    is produced by a one-element ``inline`` generator, which Catalyst neither
+    duplicates into every field expression nor into filters pushed down from
+    above (filters on decoded fields stay above the generator). Works on
+    batch and streaming frames.
+    """
+    text = payload_text(F.col(payload)).alias(_TEXT)
+    staged = df.select(*keep, text)
+    parsed = staged.select(
+        *keep, _TEXT, F.inline(F.array(F.struct(_parse(F.col(_TEXT), schema).alias(_PARSED))))
+    )
+    p, t = F.col(_PARSED), F.col(_TEXT)
+    fields = _fixed_fields(t, p, schema)
+    out = parsed.select(*keep, *fields)
     if "timestamp" in schema.fieldNames():
-        cols.append(event_time(rec["timestamp"]).alias("event_time"))
-    return cols
+        out = out.withColumn("event_time", event_time(F.col("timestamp")))
+    return out

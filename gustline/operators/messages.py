@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from gustline import schemas, settings
-from gustline.functions.decode import decoded_columns, is_json_object, payload_text
+from gustline.functions.decode import is_json_object, payload_text, with_decoded
 from gustline.functions.text import canonical
 from gustline.functions.timecols import seconds_between, utc_hour
 
@@ -20,7 +20,7 @@ DECODED = ["msg_offset", *schemas.READING_FIELDS, "event_time"]
 def decode(messages: DataFrame, *keep: str) -> DataFrame:
     """Messages with the six reading fields and ``event_time`` decoded from
     the payload; ``keep`` names message columns to carry along."""
-    return messages.select(*keep, *decoded_columns(F.col("payload")))
+    return with_decoded(messages, *keep)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

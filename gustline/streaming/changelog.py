@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from gustline import settings
-from gustline.functions.decode import decoded_columns
+from gustline.functions.decode import with_decoded
 from gustline.functions.timecols import utc_minute, wall_clock
 from gustline.operators.joins import maybe_broadcast
 from gustline.operators.windows import KEYS
@@ -39,13 +39,10 @@ from gustline.workspace import workspace_root
 
 
 def _decoded(messages: DataFrame, checkpoint: bool) -> DataFrame:
-    d = messages.select(
-        "msg_offset",
-        "broker_time",
-        utc_minute(F.col("broker_time")).alias("minute"),
-        *[c for c in decoded_columns(F.col("payload"))],
-    ).select("msg_offset", "broker_time", "minute", "city", "province",
-             "temperature", "wind_speed", "event_time")
+    staged = messages.withColumn("minute", utc_minute(F.col("broker_time")))
+    d = with_decoded(staged, "msg_offset", "broker_time", "minute").select(
+        "msg_offset", "broker_time", "minute", "city", "province",
+        "temperature", "wind_speed", "event_time")
     if checkpoint:
         workspace_root(messages.sparkSession)
         d = d.checkpoint(eager=True)

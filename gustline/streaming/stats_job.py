@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline import settings
-from gustline.functions.decode import decoded_columns
+from gustline.functions.decode import with_decoded
 from gustline.operators.windows import as_stats_rows, window_means
 from gustline.sinks.tables import append_stats
 from gustline.sources.topic import read_topic_stream
@@ -30,7 +30,7 @@ def decoded_stream(messages: DataFrame, delay: str = settings.WATERMARK,
                    skip_redelivered: bool = False) -> DataFrame:
     """Timed readings of a message stream under an event-time watermark."""
     cols = ["payload"] if skip_redelivered else []
-    d = messages.select(*cols, *decoded_columns(F.col("payload")))
+    d = with_decoded(messages, *cols)
     d = d.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
     if skip_redelivered:
         d = d.dropDuplicatesWithinWatermark(["payload"]).drop("payload")

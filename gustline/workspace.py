@@ -20,16 +20,22 @@ class WorkspaceNotConfigured(RuntimeError):
 def workspace_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The reliable checkpoint directory is also registered with the
-    SparkContext so that ``DataFrame.checkpoint()`` writes there.
+    When the session names none, the SparkContext's checkpoint folder is
+    used, and failing that a folder inside the SQL warehouse, which is the
+    cluster's shared table location. The folder is registered as the
+    reliable checkpoint directory so that ``DataFrame.checkpoint()`` writes
+    there too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise WorkspaceNotConfigured(
-            "set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise WorkspaceNotConfigured(
+                "set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        root = warehouse.rstrip("/") + "/_gustline_workspace"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
