@@ -1,12 +1,13 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with a DuckDB reference query, on
+plain Python rows (None for null, float('nan') for NaN)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("locations", "provider_responses", "messages", "weather_stats")
 
@@ -20,72 +21,58 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def duck_frame(con, sql: str) -> pd.DataFrame:
-    return con.sql(sql).df()
+class Rows:
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = rows
+
+
+def duck_frame(con, sql: str) -> Rows:
+    rel = con.sql(sql)
+    return Rows(rel.columns, rel.fetchall())
 
 
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
-    if isinstance(v, pd.Timestamp):
+        return "NaN" if math.isnan(v) else v
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if pd.isna(v) if not isinstance(v, (dict,)) else False:
-        return None
     return v
 
 
-def _rows(df: pd.DataFrame, cols):
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
-
-
 def _close(a, b, rel):
     if a == b:
         return True
-    if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, bool) or isinstance(b, bool):
+        return False
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return abs(float(a) - float(b)) <= rel * max(1.0, abs(float(a)), abs(float(b)))
     return False
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, key=None, rel: float = 1e-9):
-    """Spark DataFrame vs pandas frame: same columns, same multiset of rows,
-    doubles within ``rel``, NaN equal to NaN, null equal to null."""
-    cols = list(expected.columns)
-    got = spark_df.toPandas()
-    assert list(got.columns) == cols, (list(got.columns), cols)
-    g, e = _rows(got, cols), _rows(expected, cols)
-    assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
-
-    def sort_key(r):
-        return tuple((x is None, str(type(x)), str(x)) for x in r)
-
-    if key:
-        idx = [cols.index(k) for k in key]
-        gk = {tuple(r[i] for i in idx): r for r in g}
-        ek = {tuple(r[i] for i in idx): r for r in e}
-        assert len(gk) == len(g), "duplicate keys in result"
-        missing = set(ek) - set(gk)
-        assert not missing, f"missing keys e.g. {list(missing)[:3]}"
-        pairs = [(gk[k], ek[k]) for k in ek]
-    else:
-        pairs = list(zip(sorted(g, key=sort_key), sorted(e, key=sort_key)))
-    bad = [(a, b) for a, b in pairs if not all(_close(x, y, rel) for x, y in zip(a, b))]
+def _sort_key(r):
+    return tuple((x is None, type(x).__name__, str(x)) for x in r)
+
+
+def assert_same_rows(spark_df, expected: Rows, rel: float = 1e-9):
+    """Same columns and the same multiset of rows, doubles within ``rel``."""
+    assert spark_df.columns == expected.columns, (spark_df.columns, expected.columns)
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)
+    exp = sorted((tuple(_norm(v) for v in r) for r in expected.rows), key=_sort_key)
+    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
+    bad = [(a, b) for a, b in zip(got, exp) if not _close(a, b, rel)]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
