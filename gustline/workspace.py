@@ -49,3 +49,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_folder(spark: SparkSession, name: str) -> str:
     """A stable folder for a table that reruns replace in place."""
     return f"{workspace_root(spark)}/tables/{name}"
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and return a frame that
+    reads it back, cutting the lineage. For small derived tables that
+    several passes read (model training, reports sharing one decode)."""
+    workspace_root(df.sparkSession)
+    return df.checkpoint(eager=True)
