@@ -6,12 +6,17 @@ from pyspark.sql import Column, functions as F
 
 from gustline import schemas
 
+# Spark's JSON writer quotes non-finite doubles ("NaN"); a JSON reader that
+# follows the reading schema would take such a string as the wrong kind, so
+# these tokens are written bare, as JSON-with-NaN producers do. Quotes inside
+# string values are always escaped, so the pattern can only meet a field.
+_QUOTED_NONFINITE = r'([{,])"([A-Za-z_]+)":"(NaN|Infinity|-Infinity)"'
 
-def encode_reading(*fields: Column | str) -> Column:
-    """UTF-8 JSON bytes of a reading; null values are written, never omitted.
 
-    NaN is written as the bare token ``NaN``, which the lenient decoder reads
-    back as NaN. Non-ASCII text is written raw.
-    """
+def encode_reading(*fields: Column | str) -> Column:
+    """UTF-8 JSON bytes of a reading; null values are written, never omitted,
+    and NaN is written as the bare token ``NaN``. Non-ASCII text is written
+    raw."""
     names = fields or tuple(schemas.READING_FIELDS)
-    return F.to_json(F.struct(*names), {"ignoreNullFields": "false"}).cast("binary")
+    text = F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, _QUOTED_NONFINITE, '$1"$2":$3').cast("binary")
