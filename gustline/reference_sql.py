@@ -1,38 +1,39 @@
 """Reference SQL (DuckDB dialect) for jobs whose result SQL can state.
 
 Each ``.sql`` file beside the operator modules computes one job's result
-over views named after the input tables. Files that read decoded readings
-select from ``decoded``; the decoding query is spliced in as a CTE.
+over views named after the input tables. Files may select from ``decoded``
+(the decoding query, spliced in as a common table expression) and may use
+another file's result as ``@name@``, which is spliced in as a subquery.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "operators"
+_INCLUDE = re.compile(r"@([a-z_]+)@")
 
 
 def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    lines = [l for l in text.splitlines() if not l.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
 
 
-def with_decoded(body: str) -> str:
-    decoded = sql_text("decoded_messages").strip().rstrip(";")
-    comment_free = "\n".join(l for l in decoded.splitlines() if not l.lstrip().startswith("--"))
-    return f"WITH decoded AS (\n{comment_free}\n)\n{body}"
+def _expand(body: str) -> str:
+    return _INCLUDE.sub(lambda m: "(" + _expand(sql_text(m.group(1))) + ")", body)
 
 
 def reference_query(name: str) -> str:
-    body = sql_text(name)
-    lines = [l for l in body.splitlines() if not l.lstrip().startswith("--")]
-    body = "\n".join(lines)
-    return with_decoded(body) if "decoded" in body else body
+    body = _expand(sql_text(name))
+    if not re.search(r"\bdecoded\b", body):
+        return body
+    cte = "decoded AS (\n" + sql_text("decoded_messages") + "\n)"
+    if re.match(r"(?is)^\s*WITH\b", body):
+        return "WITH " + cte + ",\n" + re.sub(r"(?is)^\s*WITH\b", "", body, count=1)
+    return "WITH " + cte + "\n" + body
 
 
 def reference_queries() -> dict[str, str]:
-    out = {}
-    for p in sorted(SQL_DIR.glob("*.sql")):
-        if p.stem == "decoded_messages":
-            continue
-        out[p.stem] = reference_query(p.stem)
-    return out
+    return {p.stem: reference_query(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != "decoded_messages"}
