@@ -13,6 +13,7 @@ from gustline import schemas, settings
 from gustline.functions.decode import is_json_object, payload_text, with_decoded
 from gustline.functions.text import canonical
 from gustline.functions.timecols import seconds_between, utc_hour
+from gustline.workspace import materialize
 
 DECODED = ["msg_offset", *schemas.READING_FIELDS, "event_time"]
 
@@ -149,13 +150,13 @@ def key_spelling_variants(messages: DataFrame) -> DataFrame:
     """
     d = decode(messages).where(F.col("city").isNotNull() & F.col("province").isNotNull())
     pairs = d.groupBy("city", "province").agg(F.count(F.lit(1)).alias("n_messages"))
-    pairs = pairs.select(
+    pairs = materialize(pairs.select(
         "city",
         "province",
         canonical(F.col("city")).alias("canonical_city"),
         canonical(F.col("province")).alias("canonical_province"),
         "n_messages",
-    )
+    ))
     shared = (
         pairs.groupBy("canonical_city", "canonical_province")
         .agg(F.count(F.lit(1)).alias("n_spellings"))

@@ -16,6 +16,7 @@ from gustline import settings
 from gustline.functions.timecols import utc_floor, utc_hour, wall_clock
 from gustline.operators.joins import null_safe_join
 from gustline.operators.messages import timed_readings
+from gustline.workspace import materialize
 
 KEYS = ["city", "province"]
 
@@ -37,10 +38,14 @@ def city_silence_gaps(messages: DataFrame, bucket_seconds: int = 60) -> DataFram
     consecutive distinct event times, and the event time that begins it
     (earliest on ties)."""
     r = plausible_readings(messages)
-    counts = r.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_readings"))
-
-    distinct_times = r.select(*KEYS, _micros(F.col("event_time")).alias("t")).distinct()
-    bucketed = distinct_times.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
+    # One pass over the readings: distinct event times per place with their
+    # multiplicity, checkpointed because both branches below read it (the
+    # optimizer would otherwise prune each branch differently and decode the
+    # topic once per branch).
+    per_time = materialize(
+        r.groupBy(*KEYS, _micros(F.col("event_time")).alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    bucketed = per_time.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
 
     in_bucket = Window.partitionBy(*KEYS, "bucket").orderBy("t")
     inner = bucketed.select(
@@ -49,7 +54,10 @@ def city_silence_gaps(messages: DataFrame, bucket_seconds: int = 60) -> DataFram
         (F.col("t") - F.lag("t").over(in_bucket)).alias("gap"),
     ).where(F.col("gap").isNotNull())
 
-    bounds = bucketed.groupBy(*KEYS, "bucket").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
+    bounds = bucketed.groupBy(*KEYS, "bucket").agg(
+        F.min("t").alias("lo"), F.max("t").alias("hi"), F.sum("n").alias("n")
+    )
+    counts = bounds.groupBy(*KEYS).agg(F.sum("n").cast("long").alias("n_readings"))
     across = Window.partitionBy(*KEYS).orderBy("bucket")
     outer = bounds.select(
         *KEYS,
@@ -100,9 +108,9 @@ def hourly_gap_fill(messages: DataFrame, zone: str = settings.LOCAL_ZONE) -> Dat
     hour), so its size is bounded by places times hours in the span.
     """
     r = plausible_readings(messages)
-    hourly = r.groupBy(*KEYS, utc_hour(F.col("event_time")).alias("hour")).agg(
+    hourly = materialize(r.groupBy(*KEYS, utc_hour(F.col("event_time")).alias("hour")).agg(
         F.avg("temperature").alias("avg_temp"), F.avg("wind_speed").alias("avg_wind_speed")
-    )
+    ))
     span = hourly.groupBy(*KEYS).agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
     series = span.select(
         *KEYS, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from gustline import schemas
 from gustline.operators.joins import null_safe_join
+from gustline.workspace import materialize
 
 WINDOW_KEY = ["window_start", "window_end", "city", "province"]
 MERGE_KEY = ["window_start", "city", "province"]
@@ -92,9 +93,12 @@ def stats_reconcile(stats: DataFrame, computed: DataFrame, rel: float = 1e-9) ->
     """Compare sink rows with recomputed window means over the time both
     cover: ``missing_in_sink``, ``extra_in_sink``, ``match`` or ``differ``.
 
-    The covered range comes from two scalar subqueries; the comparison is one
-    null-safe full outer join of sink rows with the computed rows.
+    The recomputed means are checkpointed once (they are an aggregate, far
+    smaller than the topic) because the covered range and the comparison
+    both read them. The comparison is one null-safe full outer join of sink
+    rows with the computed rows.
     """
+    computed = materialize(computed)
     lo = F.greatest(
         stats.select(F.min("window_start")).scalar(), computed.select(F.min("window_start")).scalar()
     )

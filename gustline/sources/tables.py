@@ -27,14 +27,27 @@ def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "locations")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than the
+    cluster has cores.
+
+    Decoding is CPU-bound, so a table stored as a few large row groups would
+    leave most cores idle; a round-robin repartition fixes that at the cost
+    of one shuffle of the (small) input. A large table already has far more
+    splits than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_provider_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded provider calls, one row per request chunk and tick."""
-    return read_table(spark, data_dir, "provider_responses")
+    return spread(read_table(spark, data_dir, "provider_responses"))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading topic as a topic reader returns it."""
-    return read_table(spark, data_dir, "messages")
+    return spread(read_table(spark, data_dir, "messages"))
 
 
 def read_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from gustline.functions.decode import with_decoded
 from gustline.functions.timecols import utc_minute, wall_clock
 from gustline.operators.joins import maybe_broadcast
 from gustline.operators.windows import KEYS
-from gustline.workspace import workspace_root
+from gustline.workspace import materialize, workspace_root
 
 
 def _decoded(messages: DataFrame, checkpoint: bool) -> DataFrame:
@@ -114,6 +114,8 @@ class StreamReplay:
         self.zone = zone
         self.decoded = _decoded(messages, checkpoint)
         self.batches = minute_batches(self.decoded, delay_seconds)
+        if checkpoint:
+            self.batches = materialize(self.batches)
         counted = _first_copies(self.decoded, messages) if skip_redelivered else self.decoded
         self.judged = _judged(counted, self.batches, duration)
 
