@@ -20,7 +20,7 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     The array is one JSON document, so each file is read whole by one task;
     its records are then spread out by ``posexplode``.
     """
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     records = F.from_json("value", T.ArrayType(schemas.RAW_CATALOG))
     df = text.select(F.posexplode(records).alias("location_id", "rec")).select(
         F.col("location_id").cast("long").alias("location_id"), "rec.*"
