@@ -21,10 +21,30 @@ from gustline.operators.messages import timed_readings
 KEYS = ("city", "province")
 
 
-def mean_temp_wind() -> list[Column]:
+def mean_of(name: str, exact_scale: int | None = None) -> Column:
+    """Mean of a double column: null values ignored, NaN if any value is NaN,
+    null when there is no value.
+
+    With ``exact_scale`` (for measures carrying that many decimals) the
+    values are summed as whole units of 10**-exact_scale in a long and
+    divided once, so the result does not depend on how rows are split over
+    partitions; groups holding a non-finite value fall back to ``avg``.
+    """
+    c = F.col(name)
+    if exact_scale is None:
+        return F.avg(c)
+    factor = float(10 ** exact_scale)
+    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    units = F.sum(F.when(finite, F.round(c * F.lit(factor)).cast("long")))
+    nonfinite = F.max(F.when(c.isNotNull() & ~finite, F.lit(1)))
+    exact = units.cast("double") / F.count(c).cast("double") / F.lit(factor)
+    return F.when(nonfinite.isNotNull(), F.avg(c)).otherwise(exact)
+
+
+def mean_temp_wind(exact_scale: int | None = None) -> list[Column]:
     return [
-        F.avg("temperature").alias("avg_temp"),
-        F.avg("wind_speed").alias("avg_wind_speed"),
+        mean_of("temperature", exact_scale).alias("avg_temp"),
+        mean_of("wind_speed", exact_scale).alias("avg_wind_speed"),
     ]
 
 
@@ -51,16 +71,17 @@ def as_stats_rows(agg: DataFrame, zone: str = settings.LOCAL_ZONE, keys=KEYS,
 
 
 def window_stats(readings: DataFrame, duration: str = settings.WINDOW,
-                 zone: str = settings.LOCAL_ZONE) -> DataFrame:
+                 zone: str = settings.LOCAL_ZONE, exact_scale: int | None = None) -> DataFrame:
     """Mean temperature and wind speed per window, city and province."""
-    return as_stats_rows(window_means(readings, duration), zone)
+    return as_stats_rows(window_means(readings, duration, aggs=mean_temp_wind(exact_scale)), zone)
 
 
 def window_stats_batch(messages: DataFrame, duration: str = settings.WINDOW,
-                       zone: str = settings.LOCAL_ZONE) -> DataFrame:
+                       zone: str = settings.LOCAL_ZONE, exact_scale: int | None = None) -> DataFrame:
     """The statistics job in batch over a whole topic: every timed reading
-    counts, redelivered copies included."""
-    return window_stats(timed_readings(messages), duration, zone)
+    counts, redelivered copies included. ``exact_scale=2`` gives means that
+    are identical however the topic is partitioned."""
+    return window_stats(timed_readings(messages), duration, zone, exact_scale)
 
 
 def distinct_payloads(messages: DataFrame) -> DataFrame:

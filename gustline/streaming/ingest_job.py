@@ -11,7 +11,7 @@ byte-identical because the batch is recomputed from the same recorded calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline import schemas
@@ -29,7 +29,14 @@ def start_ingest_job(calls: DataFrame, target, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Publish readings built from a stream of provider calls to ``target``:
     a ``KafkaTopic`` or a folder for the published readings."""
-    rows = ingest_readings(calls)
+    # Per-batch delivery counts, reported in the query's progress
+    # (``lastProgress["observedMetrics"]["delivery"]``).
+    rows = ingest_readings(calls).observe(
+        "delivery",
+        F.count(F.lit(1)).alias("readings_sent"),
+        F.min("tick").alias("first_tick"),
+        F.max("tick").alias("last_tick"),
+    )
     if isinstance(target, KafkaTopic):
         w = (
             as_kafka_records(rows, target.topic).writeStream.format("kafka")

@@ -80,3 +80,17 @@ def test_gap_fill_brute_force(spark, small_dir):
                 assert row.avg_temp is None or row.avg_temp != row.avg_temp
             else:
                 assert abs(row.avg_temp - last) < 1e-9
+
+
+def test_exact_means_agree_with_float_means(spark, small_dir):
+    from gustline.operators.windows import window_stats_batch
+
+    m = read_messages(spark, small_dir)
+    plain = {(r.window_start, r.city, r.province): r for r in window_stats_batch(m).collect()}
+    exact = window_stats_batch(m.repartition(5), exact_scale=2).collect()
+    assert len(exact) == len(plain)
+    for e in exact:
+        p = plain[(e.window_start, e.city, e.province)]
+        for f in ("avg_temp", "avg_wind_speed"):
+            a, b = getattr(e, f), getattr(p, f)
+            assert (a is None and b is None) or (a != a and b != b) or abs(a - b) <= 1e-9 * max(1, abs(b))
