@@ -21,6 +21,11 @@ SQL_SETTINGS = {
     # Landing tables replace only the partitions a run writes.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Window state of the statistics stream lives in RocksDB, off the JVM
+    # heap, so many places times open windows do not pressure the heap. The
+    # provider is recorded in a query's checkpoint at its first start.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
