@@ -1,7 +1,7 @@
 -- Every topic message decoded leniently into the six reading fields and its
 -- event time (DuckDB dialect, over a view named messages).
 WITH raw AS (
-    SELECT msg_offset, broker_time, payload,
+    SELECT msg_offset, timezone('UTC', broker_time) AS broker_time, payload,
            CASE WHEN payload IS NULL OR octet_length(payload) = 0 THEN NULL
                 ELSE try(decode(payload)) END AS txt
     FROM messages

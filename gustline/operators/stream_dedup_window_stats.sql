@@ -1,6 +1,6 @@
 -- As window_stats_stream, counting only the first delivery of each payload.
 WITH firsts AS (
-    SELECT first(msg_offset ORDER BY date_trunc('minute', broker_time), msg_offset) AS msg_offset
+    SELECT first(msg_offset ORDER BY date_trunc('minute', timezone('UTC', broker_time)), msg_offset) AS msg_offset
     FROM messages WHERE payload IS NOT NULL GROUP BY payload
 ),
 d AS (
