@@ -28,10 +28,18 @@ from gustline.sources.topic import read_topic_stream
 
 def decoded_stream(messages: DataFrame, delay: str = settings.WATERMARK,
                    skip_redelivered: bool = False) -> DataFrame:
-    """Timed readings of a message stream under an event-time watermark."""
+    """Timed readings of a message stream under an event-time watermark.
+
+    With ``skip_redelivered``, a payload seen before is dropped by Spark's
+    ``dropDuplicatesWithinWatermark``, whose state for a payload expires once
+    the watermark has passed it. That operator also drops rows behind the
+    watermark by their event time, so a first delivery that is behind the
+    watermark while its window is still open is dropped here, although the
+    window statistics alone would still count it; ``StreamReplay`` with
+    ``skip_redelivered=True`` gives the exact changelog.
+    """
     cols = ["payload"] if skip_redelivered else []
-    d = with_decoded(messages, *cols)
-    d = d.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    d = with_decoded(messages, *cols).where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
     if skip_redelivered:
         d = d.dropDuplicatesWithinWatermark(["payload"]).drop("payload")
     return d

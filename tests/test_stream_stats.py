@@ -111,3 +111,37 @@ def test_real_stream_append_mode_writes_closed_windows_once(spark):
     _publish(spark, topic, range(6))
     _run_stream(spark, topic, sink, ckpt, mode="append")
     assert sorted(_as_seconds(read_stats_folder(spark, sink))) == EXPECTED_FINAL
+
+
+def test_real_stream_skips_redelivered_payloads(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    topic, sink, ckpt = (os.path.join(root, n) for n in ("topic", "sink", "ckpt"))
+    first = _messages(spark, [0])
+    # Batch 1 redelivers batch 0's first payload byte for byte.
+    copy = first.where("msg_offset = 0").select(
+        F.lit(900).cast("long").alias("msg_offset"), "msg_partition", "topic",
+        (F.col("broker_time") + F.expr("INTERVAL 1 MINUTE")).alias("broker_time"), "msg_key", "payload")
+    first.coalesce(1).write.mode("append").parquet(topic)
+    copy.coalesce(1).write.mode("append").parquet(topic)
+    q = start_statistics_job(spark, topic, sink, ckpt, trigger={"availableNow": True},
+                             source_options={"maxFilesPerTrigger": 1}, skip_redelivered=True)
+    q.awaitTermination()
+    got = sorted(_as_seconds(read_stats_folder(spark, sink)))
+    assert got == [(0, 15.0), (15, 30.0)]
+    replay = StreamReplay(first.unionByName(copy), skip_redelivered=True).appended_rows().drop("batch")
+    assert sorted(_as_seconds(replay)) == got
+
+
+@pytest.mark.xfail(strict=True, reason="Spark's streaming de-duplication drops rows behind the "
+                   "watermark by event time; the batch replay keeps them while their window is open")
+def test_real_dedup_stream_keeps_late_rows_of_open_windows(spark):
+    # Without copies, skipping redeliveries must change nothing, including
+    # the batch-3 reading at 17 s that is behind the watermark while its
+    # window is still open.
+    root = tempfile.mkdtemp(prefix="stream-")
+    topic, sink, ckpt = (os.path.join(root, n) for n in ("topic", "sink", "ckpt"))
+    _publish(spark, topic, range(6))
+    q = start_statistics_job(spark, topic, sink, ckpt, trigger={"availableNow": True},
+                             source_options={"maxFilesPerTrigger": 1}, skip_redelivered=True)
+    q.awaitTermination()
+    assert sorted(_as_seconds(read_stats_folder(spark, sink))) == sorted((s, m) for _, s, m in EXPECTED_UPDATES)
