@@ -36,8 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
     of one shuffle of the (small) input. A large table already has far more
     splits than cores and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_provider_calls(spark: SparkSession, data_dir: str) -> DataFrame:
