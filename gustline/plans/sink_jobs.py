@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import sink as K
 from gustline.operators.windows import window_stats_batch
-from gustline.sinks.tables import replace_table, stats_layout
+from gustline.sinks.tables import stats_layout
 from gustline.sources.tables import read_messages, read_stats, read_stats_folder
 from gustline.workspace import run_folder
 
@@ -28,20 +28,21 @@ def sink_daily_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.sink_daily_coverage(read_stats(spark, data_dir))
 
 
-def merge_into_table(spark: SparkSession, path: str, fresh: DataFrame) -> DataFrame:
-    """Upsert ``fresh`` window means into the statistics table at ``path``
-    and return the rewritten table."""
-    merged = K.merge_final(read_stats_folder(spark, path), fresh)
-    replace_table(merged, path)
-    return read_stats_folder(spark, path)
+def merge_into_table(spark: SparkSession, path: str, fresh: DataFrame, out_path: str) -> DataFrame:
+    """Upsert ``fresh`` window means into the statistics table at ``path``,
+    writing the merged table as a new table at ``out_path`` (the input table
+    is left as it is), and return the merged table."""
+    K.merge_final(read_stats_folder(spark, path), fresh).write.parquet(out_path)
+    return read_stats_folder(spark, out_path)
 
 
 def stats_merge_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the sink, upsert final window means recomputed from the topic,
-    and return the rewritten table."""
-    path = f"{run_folder(spark, 'stats_merge_final')}/weather_stats"
-    stats_layout(read_stats(spark, data_dir)).write.parquet(path)
-    return merge_into_table(spark, path, window_stats_batch(read_messages(spark, data_dir)))
+    and return the rewritten table (a new version in this run's folder)."""
+    run = run_folder(spark, "stats_merge_final")
+    stats_layout(read_stats(spark, data_dir)).write.parquet(f"{run}/weather_stats/v0")
+    fresh = window_stats_batch(read_messages(spark, data_dir))
+    return merge_into_table(spark, f"{run}/weather_stats/v0", fresh, f"{run}/weather_stats/v1")
 
 
 def stats_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,14 +27,16 @@ def test_merge_replaces_recomputed_windows_and_is_idempotent(spark):
         (W, W2, None, "P", 5.0, None), (W2, W3, "B", "P", 3.0, 3.0), (W2, W3, "B", "P", 3.0, 3.0),
     ])
     fresh = stats(spark, [(W, W2, "A", "P", 9.0, 9.0), (W, W2, None, "P", NAN, 1.0)])
-    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "weather_stats")
-    append_stats(existing, path)
-    once = sorted(map(repr, merge_into_table(spark, path, fresh).collect()))
-    twice = sorted(map(repr, merge_into_table(spark, path, fresh).collect()))
+    root = tempfile.mkdtemp(prefix="merge-")
+    v0, v1, v2 = (os.path.join(root, v) for v in ("v0", "v1", "v2"))
+    append_stats(existing, v0)
+    once = sorted(map(repr, merge_into_table(spark, v0, fresh, v1).collect()))
+    twice = sorted(map(repr, merge_into_table(spark, v1, fresh, v2).collect()))
     assert once == twice
-    got = sorted((r.city, r.avg_temp) for r in read_stats_folder(spark, path).collect() if r.avg_temp == r.avg_temp)
+    got = sorted((r.city, r.avg_temp) for r in read_stats_folder(spark, v2).collect() if r.avg_temp == r.avg_temp)
     assert got == [("A", 9.0), ("B", 3.0), ("B", 3.0)]
-    assert read_stats_folder(spark, path).count() == 4
+    assert read_stats_folder(spark, v2).count() == 4
+    assert read_stats_folder(spark, v0).count() == 5
 
 
 def test_reconcile_statuses(spark):
