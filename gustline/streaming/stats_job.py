@@ -81,13 +81,15 @@ def write_batches(stream: DataFrame, write: Callable[[DataFrame], object], check
     return w.start()
 
 
-def start_statistics_job(spark: SparkSession, source, sink_path: str, checkpoint: str,
+def start_statistics_job(spark: SparkSession, source, sink, checkpoint: str,
                          mode: str = "update", trigger: dict | None = None,
                          duration: str = settings.WINDOW, delay: str = settings.WATERMARK,
                          zone: str = settings.LOCAL_ZONE, skip_redelivered: bool = False,
                          source_options: dict | None = None) -> StreamingQuery:
     """Run the statistics job from ``source`` (a ``KafkaTopic`` or topic
-    folder) into the statistics table at ``sink_path``."""
+    folder) into ``sink``: a statistics table folder, or a batch writer such
+    as ``gustline.sinks.tables.jdbc_stats_writer(url)``."""
     messages = read_topic_stream(spark, source, **(source_options or {}))
     stats = statistics(messages, duration, delay, zone, skip_redelivered)
-    return write_batches(stats, lambda b: append_stats(b, sink_path), checkpoint, mode, trigger)
+    write = sink if callable(sink) else (lambda b: append_stats(b, sink))
+    return write_batches(stats, write, checkpoint, mode, trigger)
