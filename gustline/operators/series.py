@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from gustline import settings
-from gustline.functions.timecols import utc_floor, utc_hour, wall_clock
+from gustline.functions.timecols import utc_hour, wall_clock
 from gustline.operators.joins import null_safe_join
 from gustline.operators.messages import timed_readings
 from gustline.workspace import materialize

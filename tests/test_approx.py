@@ -4,15 +4,19 @@ against exact answers computed in Python."""
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from gustline.functions.timecols import local_date
 from gustline.operators.messages import timed_readings
 from gustline.operators.windows import approx_distinct_cities_hourly, temperature_quantiles_daily
 from gustline.sources.tables import read_messages
+from tests.conftest import sf_dir
 
 
-def test_quantiles_within_rank_bounds(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_within_rank_bounds(spark, scale):
+    small_dir = sf_dir(scale)
     m = read_messages(spark, small_dir)
     r = timed_readings(m).where(F.col("temperature").isNotNull() & ~F.isnan("temperature"))
     vals = defaultdict(list)
@@ -30,7 +34,9 @@ def test_quantiles_within_rank_bounds(spark, small_dir):
             assert v[lo - 1] <= x <= v[hi - 1], (q, n, x)
 
 
-def test_distinct_places_within_five_percent(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_places_within_five_percent(spark, scale):
+    small_dir = sf_dir(scale)
     m = read_messages(spark, small_dir)
     r = timed_readings(m).where(F.col("city").isNotNull() & F.col("province").isNotNull())
     exact = defaultdict(set)

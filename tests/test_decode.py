@@ -6,7 +6,6 @@ reading.
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from gustline import schemas

@@ -3,10 +3,12 @@
 from collections import defaultdict
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators.series import city_last_seen, city_silence_gaps, hourly_gap_fill, plausible_readings
 from gustline.sources.tables import read_messages
+from tests.conftest import sf_dir
 
 
 def _readings(spark, data_dir):
@@ -15,7 +17,9 @@ def _readings(spark, data_dir):
                     "temperature", "humidity", "wind_speed").collect()
 
 
-def test_silence_gaps_brute_force(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_silence_gaps_brute_force(spark, scale):
+    small_dir = sf_dir(scale)
     rows = _readings(spark, small_dir)
     times = defaultdict(list)
     for r in rows:
@@ -35,7 +39,9 @@ def test_silence_gaps_brute_force(spark, small_dir):
         assert {(r.city, r.province): (r.n_readings, r.max_gap_s, r.s) for r in got} == expected
 
 
-def test_last_seen_brute_force(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_last_seen_brute_force(spark, scale):
+    small_dir = sf_dir(scale)
     rows = _readings(spark, small_dir)
     best = {}
     counts = defaultdict(int)
@@ -52,7 +58,9 @@ def test_last_seen_brute_force(spark, small_dir):
         assert repr(g.temperature) == repr(b.temperature) and repr(g.wind_speed) == repr(b.wind_speed)
 
 
-def test_gap_fill_brute_force(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_gap_fill_brute_force(spark, scale):
+    small_dir = sf_dir(scale)
     rows = _readings(spark, small_dir)
     hours = defaultdict(lambda: defaultdict(list))
     for r in rows:
@@ -82,7 +90,9 @@ def test_gap_fill_brute_force(spark, small_dir):
                 assert abs(row.avg_temp - last) < 1e-9
 
 
-def test_exact_means_agree_with_float_means(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_exact_means_agree_with_float_means(spark, scale):
+    small_dir = sf_dir(scale)
     from gustline.operators.windows import window_stats_batch
 
     m = read_messages(spark, small_dir)

@@ -6,7 +6,7 @@ import tempfile
 from datetime import datetime
 
 from gustline import schemas
-from gustline.operators.sink import merge_final, sink_latest_means, stats_reconcile
+from gustline.operators.sink import sink_latest_means, stats_reconcile
 from gustline.plans.sink_jobs import merge_into_table
 from gustline.sinks.tables import append_stats
 from gustline.sources.tables import read_stats_folder

@@ -9,7 +9,6 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.operators.catalog import catalog_load
