@@ -47,14 +47,14 @@ def city_silence_gaps(messages: DataFrame, bucket_seconds: int = 60) -> DataFram
     )
     bucketed = per_time.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
 
+    # One hash partitioning by (place, bucket) serves both the in-bucket
+    # gaps and the per-bucket bounds.
     in_bucket = Window.partitionBy(*KEYS, "bucket").orderBy("t")
-    inner = bucketed.select(
-        *KEYS,
-        (F.lag("t").over(in_bucket)).alias("start"),
-        (F.col("t") - F.lag("t").over(in_bucket)).alias("gap"),
-    ).where(F.col("gap").isNotNull())
-
-    bounds = bucketed.groupBy(*KEYS, "bucket").agg(
+    with_prev = bucketed.select(*KEYS, "bucket", "t", "n", F.lag("t").over(in_bucket).alias("prev"))
+    inner = with_prev.where(F.col("prev").isNotNull()).select(
+        *KEYS, F.col("prev").alias("start"), (F.col("t") - F.col("prev")).alias("gap")
+    )
+    bounds = with_prev.groupBy(*KEYS, "bucket").agg(
         F.min("t").alias("lo"), F.max("t").alias("hi"), F.sum("n").alias("n")
     )
     counts = bounds.groupBy(*KEYS).agg(F.sum("n").cast("long").alias("n_readings"))

@@ -120,8 +120,13 @@ class StreamReplay:
         self.judged = _judged(counted, self.batches, duration)
 
     def group_batches(self) -> DataFrame:
-        """Per (group, batch) with a kept reading: partial sums and counts."""
-        kept = self.judged.where("kept")
+        """Per (group, batch) with a kept reading: partial sums and counts.
+
+        Kept readings are hash-partitioned by window group once; both the
+        per-batch aggregation and the running sums over a group's batches
+        reuse that partitioning, so the readings cross the network once.
+        """
+        kept = self.judged.where("kept").repartition("window", *KEYS)
         return kept.groupBy("window", *KEYS, "batch").agg(
             F.sum("temperature").alias("sum_t"),
             F.count("temperature").alias("n_t"),
