@@ -48,14 +48,34 @@ def _raw_kind_is(text: Column, field: str, pattern: str) -> Column:
     return text.rlike(r'"' + field + r'"\s*:\s*' + pattern)
 
 
+_NUMBER = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity"
+
+
 def _string_field(text: Column, parsed: Column, field: str) -> Column:
-    """Strings as is and numbers as their text; objects, arrays and booleans
-    are the wrong kind. Spark renders those as their JSON text, so such a
-    value is checked against the raw body (only for the rare suspects)."""
+    """Strings as is and numbers as their JSON text; objects, arrays and
+    booleans are the wrong kind.
+
+    Spark renders objects, arrays and booleans in a string field as their
+    JSON text, and fractional numbers through a double (``10000000.0``
+    becomes ``1.0E7``; integers keep their text). Both cases are rare, so
+    they are settled against the raw body only for values that look like
+    them: the number's text is the last ``"field": <number>`` token in the
+    body whose value equals the parsed one.
+    """
     v = parsed[field]
     suspect = v.startswith("{") | v.startswith("[") | v.isin("true", "false")
     wrong = suspect & _raw_kind_is(text, field, r"(\{|\[|true|false)")
-    return F.when(wrong, F.lit(None).cast("string")).otherwise(v)
+    looks_fractional = v.rlike(r'^"?(NaN|-?Infinity|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)"?$')
+    value = F.regexp_replace(v, '"', "").try_cast("double")
+    tokens = F.regexp_extract_all(text, F.lit(r'"' + field + r'"\s*:\s*(' + _NUMBER + r')\s*[,}\]]'), F.lit(1))
+    raw_number = F.try_element_at(F.filter(tokens, lambda t: t.try_cast("double") == value), F.lit(-1))
+    # Each costly expression appears once, inside its branch, so it runs
+    # only for the rows that reach that branch.
+    return (
+        F.when(wrong, F.lit(None).cast("string"))
+        .when(looks_fractional, F.coalesce(raw_number, v))
+        .otherwise(v)
+    )
 
 
 def _double_field(text: Column, parsed: Column, field: str) -> Column:
