@@ -14,7 +14,7 @@ batches AS (
            lag(m, 2) OVER (ORDER BY minute) - INTERVAL 30 SECOND AS threshold
     FROM numbered
 ),
-judged AS (
+classified AS (
     SELECT d.minute, d.w, d.city, d.province,
            b.threshold IS NOT NULL AND make_timestamp(d.w + 15000000) <= b.threshold AS late
     FROM d JOIN batches b USING (minute) WHERE d.event_time IS NOT NULL
@@ -22,7 +22,7 @@ judged AS (
 per_batch AS (
     SELECT minute, count(*) FILTER (WHERE late) AS n_dropped,
            count(DISTINCT {'w': w, 'c': city, 'p': province}) FILTER (WHERE NOT late) AS n_groups_updated
-    FROM judged GROUP BY minute
+    FROM classified GROUP BY minute
 )
 SELECT b.minute AS batch_minute, b.n_messages, b.n_timed, coalesce(p.n_dropped, 0) AS n_dropped,
        b.watermark, coalesce(p.n_groups_updated, 0) AS n_groups_updated

@@ -12,7 +12,7 @@ Model of a run over a topic that is read from its first message:
   ``b``-th UTC minute that has messages;
 * ``M(b)`` is the latest event time in batches ``0..b``;
 * a reading in batch ``b`` is dropped when its window ends at or before
-  ``M(b-2) - delay`` (late rows are judged by the watermark of the previous
+  ``M(b-2) - delay`` (late rows are measured against the watermark of the previous
   batch, so batches 0 and 1 drop nothing);
 * for every batch and every group with a kept reading in it, the sink gets
   one row with the means over all kept readings of that group so far.
@@ -77,7 +77,7 @@ def minute_batches(decoded: DataFrame, delay_seconds: int = settings.WATERMARK_S
     )
 
 
-def _judged(decoded: DataFrame, batches: DataFrame, duration: str) -> DataFrame:
+def _classified(decoded: DataFrame, batches: DataFrame, duration: str) -> DataFrame:
     """Timed readings with their batch, window and whether they are kept."""
     b = maybe_broadcast(batches.select("minute", "batch", "threshold"))
     r = decoded.where(F.col("event_time").isNotNull()).join(b, "minute")
@@ -117,7 +117,7 @@ class StreamReplay:
         if checkpoint:
             self.batches = materialize(self.batches)
         counted = _first_copies(self.decoded, messages) if skip_redelivered else self.decoded
-        self.judged = _judged(counted, self.batches, duration)
+        self.classified = _classified(counted, self.batches, duration)
 
     def group_batches(self) -> DataFrame:
         """Per (group, batch) with a kept reading: partial sums and counts.
@@ -126,7 +126,7 @@ class StreamReplay:
         per-batch aggregation and the running sums over a group's batches
         reuse that partitioning, so the readings cross the network once.
         """
-        kept = self.judged.where("kept").repartition("window", *KEYS)
+        kept = self.classified.where("kept").repartition("window", *KEYS)
         return kept.groupBy("window", *KEYS, "batch").agg(
             F.sum("temperature").alias("sum_t"),
             F.count("temperature").alias("n_t"),
@@ -160,7 +160,7 @@ class StreamReplay:
     def final_rows(self) -> DataFrame:
         """Append-mode output: each group once, when the watermark after the
         last batch (plus one batch without data) has passed its window end."""
-        kept = self.judged.where("kept")
+        kept = self.classified.where("kept")
         last_m = self.decoded.select(F.max("event_time")).scalar()
         closed = F.col("window.end") <= last_m - F.expr(f"INTERVAL {self.delay_seconds} SECONDS")
         agg = kept.groupBy("window", *KEYS).agg(
@@ -174,7 +174,7 @@ class StreamReplay:
 
     def dropped_rows(self) -> DataFrame:
         """Readings discarded as late, with the threshold their window missed."""
-        return self.judged.where(~F.col("kept")).select(
+        return self.classified.where(~F.col("kept")).select(
             "msg_offset",
             F.col("minute").alias("batch_minute"),
             "event_time",
@@ -185,7 +185,7 @@ class StreamReplay:
     def batch_report(self) -> DataFrame:
         """Per micro-batch: messages, timed readings, late drops, the
         watermark in force and the groups it updated."""
-        per_batch = self.judged.groupBy("batch").agg(
+        per_batch = self.classified.groupBy("batch").agg(
             F.count(F.when(~F.col("kept"), True)).alias("n_dropped")
         )
         groups = self.group_batches().groupBy("batch").agg(F.count(F.lit(1)).alias("n_groups_updated"))
