@@ -37,3 +37,24 @@ def test_end_to_end_uses_call_send_times(spark, small_dir):
         F.from_unixtime(F.col("timestamp") - F.col("timestamp") % 15 + 7 * 3600).cast("timestamp_ntz").alias("window_start"),
         "city", "province").distinct()
     assert out.count() == keys.count()
+
+
+def test_streaming_landing_equals_batch_landing_and_prunes(spark, tiny_dir):
+    import os
+    import tempfile
+    from datetime import date
+
+    from gustline.sources.tables import read_messages
+    from gustline.streaming.landing_job import landed_readings, read_landed, start_landing_job
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    topic, path, ckpt = (os.path.join(root, n) for n in ("topic", "landed", "ckpt"))
+    messages = read_messages(spark, tiny_dir)
+    messages.write.parquet(topic)
+    for _ in range(2):
+        start_landing_job(spark, topic, path, ckpt, trigger={"availableNow": True}).awaitTermination()
+    landed = read_landed(spark, path)
+    assert _rows(landed) == _rows(landed_readings(messages))
+    day = read_landed(spark, path, date(2025, 6, 3), date(2025, 6, 3))
+    assert "PartitionFilters: [isnotnull(event_date" in day._jdf.queryExecution().executedPlan().toString()
+    assert day.count() == landed.where("event_date = date'2025-06-03'").count() > 0
