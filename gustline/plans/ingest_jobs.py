@@ -26,34 +26,42 @@ def _calls(spark, data_dir):
 
 
 def complete_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider calls whose answer list is present and as long as the request."""
     return I.complete_responses(_calls(spark, data_dir))
 
 
 def paired_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answer of a complete call next to the location it belongs to."""
     return I.paired_readings(_calls(spark, data_dir))
 
 
 def reading_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of complete calls that cannot become readings, with the reason."""
     return I.reading_rejects(_calls(spark, data_dir))
 
 
 def built_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted answers shaped into typed, rounded readings."""
     return I.built_readings(_calls(spark, data_dir))
 
 
 def encoded_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unkeyed JSON message body per built reading."""
     return I.encoded_messages(_calls(spark, data_dir))
 
 
 def delivery_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poll tick: locations requested, answers received, readings sent."""
     return I.delivery_counts(_calls(spark, data_dir))
 
 
 def response_failure_rate_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: how provider calls ended."""
     return I.response_failure_rate_hourly(_calls(spark, data_dir))
 
 
 def request_fetch_latency_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: seconds from poll tick to provider answer."""
     return I.request_fetch_latency_hourly(_calls(spark, data_dir))
 
 

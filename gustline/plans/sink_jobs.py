@@ -13,18 +13,22 @@ from gustline.workspace import run_folder
 
 
 def sink_replay_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sink rows written more than once, as a replayed batch leaves them."""
     return K.sink_replay_duplicates(read_stats(spark, data_dir))
 
 
 def sink_window_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window groups with several sink rows and their distinct means."""
     return K.sink_window_revisions(read_stats(spark, data_dir))
 
 
 def sink_latest_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sink changelog reduced to the last written revision per window."""
     return K.sink_latest_means(read_stats(spark, data_dir))
 
 
 def sink_daily_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local day and province: sink rows, windows and cities."""
     return K.sink_daily_coverage(read_stats(spark, data_dir))
 
 
