@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files gustline.zip -m gustline <job> <data_dir> [--out PATH]
     python -m gustline <job> <data_dir> [--out PATH] [--show N]
+    spark-submit --py-files gustline.zip gustline/__main__.py <job> <data_dir> [--out PATH]
 
 Without ``--out`` the first rows are printed. ``python -m gustline list``
 prints the job names.
