@@ -23,12 +23,14 @@ def main(argv=None) -> None:
     p.add_argument("data_dir", nargs="?")
     p.add_argument("--out", help="write the result as Parquet here")
     p.add_argument("--show", type=int, default=20)
+    p.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     a = p.parse_args(argv)
     registry = jobs()
     if a.job == "list":
         print("\n".join(sorted(registry)))
         return
-    spark = tune(SparkSession.builder.appName(f"gustline-{a.job}").getOrCreate())
+    builder = SparkSession.builder.appName(f"gustline-{a.job}").config("spark.ui.enabled", str(a.ui).lower())
+    spark = tune(builder.getOrCreate())
     df = registry[a.job](spark, a.data_dir)
     if a.out:
         df.write.mode("overwrite").parquet(a.out)
