@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import sink as K
 from gustline.operators.windows import window_stats_batch
-from gustline.sinks.tables import stats_layout
 from gustline.sources.tables import read_messages, read_stats, read_stats_folder
-from gustline.workspace import run_folder
 
 
 def sink_replay_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +38,6 @@ def merge_into_table(spark: SparkSession, path: str, fresh: DataFrame, out_path:
     return read_stats_folder(spark, out_path)
 
 
-def stats_merge_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the sink, upsert final window means recomputed from the topic,
-    and return the rewritten table (a new version in this run's folder)."""
-    run = run_folder(spark, "stats_merge_final")
-    stats_layout(read_stats(spark, data_dir)).write.parquet(f"{run}/weather_stats/v0")
-    fresh = window_stats_batch(read_messages(spark, data_dir))
-    return merge_into_table(spark, f"{run}/weather_stats/v0", fresh, f"{run}/weather_stats/v1")
-
-
 def stats_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sink rows against window means recomputed from the topic."""
     return K.stats_reconcile(read_stats(spark, data_dir), window_stats_batch(read_messages(spark, data_dir)))

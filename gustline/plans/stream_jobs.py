@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gustline import schemas
 from gustline.sinks.tables import append_stats
-from gustline.sources.tables import read_messages, read_stats, read_stats_folder
+from gustline.sources.tables import read_messages, read_stats_folder
 from gustline.streaming.changelog import StreamReplay
 from gustline.workspace import run_folder
 
@@ -55,35 +55,18 @@ def late_rows_dropped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return StreamReplay(read_messages(spark, data_dir)).dropped_rows()
 
 
-def stats_sink_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing statistics table with one run of the stream appended."""
-    rows = StreamReplay(read_messages(spark, data_dir)).appended_rows().drop("batch")
-    return _sink_rows(spark, rows, "stats_sink_append", existing=read_stats(spark, data_dir))
+def append_stream_run(spark: SparkSession, messages: DataFrame, sink_path: str) -> DataFrame:
+    """Append one run of the statistics stream over ``messages`` (read from
+    its first message) to the statistics table at ``sink_path`` and return
+    the table as it then stands. Existing rows are never touched."""
+    rows = StreamReplay(messages).appended_rows().drop("batch")
+    append_stats(rows, sink_path)
+    return read_stats_folder(spark, sink_path)
 
 
-def resume_after_stop(spark: SparkSession, messages: DataFrame, run: str, cut) -> DataFrame:
-    """Run the statistics stream for real in two sittings: messages that
-    reached the broker before ``cut`` are published to a topic folder and
-    consumed, the query stops, the rest arrives, and the query is restarted
-    from its checkpoint (offsets, watermark and window state restored).
-    Returns the statistics table both sittings appended to."""
+def run_until_caught_up(spark: SparkSession, topic: str, sink_path: str, checkpoint: str) -> None:
+    """Start (or restart from ``checkpoint``) the statistics stream on a
+    topic folder, process everything published so far, and stop."""
     from gustline.streaming.stats_job import start_statistics_job
 
-    topic, sink, ckpt = f"{run}/topic", f"{run}/weather_stats", f"{run}/checkpoint"
-    for part in (F.col("broker_time") < cut, F.col("broker_time") >= cut):
-        messages.where(part).write.mode("append").parquet(topic)
-        q = start_statistics_job(spark, topic, sink, ckpt, trigger={"availableNow": True})
-        q.awaitTermination()
-    try:
-        return read_stats_folder(spark, sink)
-    except Exception:
-        return spark.createDataFrame([], schemas.STATS)
-
-
-def stats_resume_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics stream stopped halfway through the topic's broker span
-    and restarted from its checkpoint."""
-    messages = read_messages(spark, data_dir)
-    span = messages.agg(F.min("broker_time").alias("lo"), F.max("broker_time").alias("hi")).first()
-    cut = span.lo + (span.hi - span.lo) / 2
-    return resume_after_stop(spark, messages, run_folder(spark, "stats_resume_after_stop"), F.lit(cut))
+    start_statistics_job(spark, topic, sink_path, checkpoint, trigger={"availableNow": True}).awaitTermination()

@@ -26,7 +26,14 @@ def _expand(body: str) -> str:
 
 
 def reference_query(name: str) -> str:
-    body = _expand(sql_text(name))
+    return compose(sql_text(name))
+
+
+def compose(text: str) -> str:
+    """Expand ``@name@`` includes and splice in the decoding query when the
+    text reads ``decoded``."""
+    lines = [l for l in text.splitlines() if not l.lstrip().startswith("--")]
+    body = _expand("\n".join(lines).strip().rstrip(";"))
     if not re.search(r"\bdecoded\b", body):
         return body
     cte = "decoded AS (\n" + sql_text("decoded_messages") + "\n)"
