@@ -71,9 +71,10 @@ def fetch_conditions(requests: DataFrame, transport: Transport,
     return req.mapInArrow(lookup, out_schema)
 
 
-def poll_ticks(spark, interval: str = f"{settings.TICK_SECONDS} seconds"):
+def poll_ticks(spark):
     """A ticker stream: one row per micro-batch whose ``value`` is the tick
-    number, continuing across restarts from the checkpoint."""
+    number, continuing across restarts from the checkpoint. The query's
+    trigger sets the pace."""
     return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
 
@@ -99,6 +100,6 @@ def poll_conditions(spark, requests: DataFrame, transport: Transport,
         on_calls(calls, int(row.tick))
 
     return (
-        poll_ticks(spark, interval).writeStream.foreachBatch(tick_batch)
+        poll_ticks(spark).writeStream.foreachBatch(tick_batch)
         .option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
     )
