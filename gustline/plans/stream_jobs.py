@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gustline import schemas
 from gustline.sinks.tables import append_stats
 from gustline.sources.tables import read_messages, read_stats_folder
-from gustline.streaming.changelog import StreamReplay
+from gustline.streaming.changelog import StreamReplay, watermark_delay_tradeoff
 from gustline.workspace import run_folder
 
 
@@ -50,6 +50,12 @@ def watermark_by_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return StreamReplay(read_messages(spark, data_dir)).batch_report()
 
 
+def watermark_delay_tradeoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late drops and appended rows of the statistics stream for several
+    candidate watermark delays, to choose the delay."""
+    return watermark_delay_tradeoff(read_messages(spark, data_dir))
+
+
 def late_rows_dropped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings the statistics stream discards as late."""
     return StreamReplay(read_messages(spark, data_dir)).dropped_rows()

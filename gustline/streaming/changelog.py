@@ -198,3 +198,34 @@ class StreamReplay:
             "watermark",
             F.coalesce("n_groups_updated", F.lit(0)).alias("n_groups_updated"),
         )
+
+
+def watermark_delay_tradeoff(messages: DataFrame, delays_seconds=(0, 15, 30, 60, 300, 3600),
+                             duration: str = settings.WINDOW) -> DataFrame:
+    """For each candidate watermark delay: how many timed readings the
+    statistics stream would drop as late, and how many rows it would append.
+
+    The batches and their running maximum event time do not depend on the
+    delay, so they are computed once; each reading is then checked against
+    every candidate (a small fixed fan-out per reading), and the counts are
+    aggregated per delay.
+    """
+    decoded = _decoded(messages, True)
+    m = materialize(minute_batches(decoded, 0).select("minute", "batch", F.col("threshold").alias("m_prev2")))
+    r = decoded.where(F.col("event_time").isNotNull()).join(maybe_broadcast(m), "minute")
+    r = r.withColumn("window", F.window("event_time", duration)).withColumn(
+        "delay", F.explode(F.array(*[F.lit(int(d)) for d in delays_seconds]))
+    )
+    threshold = F.col("m_prev2") - F.make_interval(secs=F.col("delay"))
+    late = F.col("m_prev2").isNotNull() & (F.col("window.end") <= threshold)
+    per_group = r.groupBy("delay", "window", *KEYS, "batch").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(late, True)).alias("n_late")
+    )
+    return per_group.groupBy("delay").agg(
+        F.sum("n").alias("n_timed"),
+        F.sum("n_late").alias("n_dropped"),
+        F.count(F.when(F.col("n") > F.col("n_late"), True)).alias("n_appended_rows"),
+    ).select(
+        F.col("delay").cast("long").alias("delay_seconds"), "n_timed", "n_dropped",
+        (F.col("n_dropped") / F.col("n_timed")).alias("share_dropped"), "n_appended_rows",
+    )

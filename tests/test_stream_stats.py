@@ -145,3 +145,16 @@ def test_real_dedup_stream_keeps_late_rows_of_open_windows(spark):
                              source_options={"maxFilesPerTrigger": 1}, skip_redelivered=True)
     q.awaitTermination()
     assert sorted(_as_seconds(read_stats_folder(spark, sink))) == sorted((s, m) for _, s, m in EXPECTED_UPDATES)
+
+
+def test_delay_tradeoff_agrees_with_the_replay(spark, small_dir):
+    from gustline.sources.tables import read_messages
+    from gustline.streaming.changelog import watermark_delay_tradeoff
+
+    m = read_messages(spark, small_dir)
+    rows = {r.delay_seconds: r for r in watermark_delay_tradeoff(m, (0, 30, 3600)).collect()}
+    replay = StreamReplay(m)
+    assert rows[30].n_dropped == replay.dropped_rows().count()
+    assert rows[30].n_appended_rows == replay.appended_rows().count()
+    assert rows[0].n_dropped >= rows[30].n_dropped >= rows[3600].n_dropped
+    assert len({r.n_timed for r in rows.values()}) == 1
