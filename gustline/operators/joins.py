@@ -12,9 +12,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-# Rows up to which a side may be broadcast. The side is checked before the
-# hint is applied, so the broadcast size is proven, not assumed.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows up to which a side may be broadcast. The sides broadcast here are
+# narrow (place names, ids, coordinates, minute counters: about 100 bytes a
+# row), so the bound keeps a broadcast near 20 MB. The side is counted before
+# the hint is applied, so the broadcast size is proven, not assumed.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
