@@ -27,7 +27,7 @@ from gustline.sources.topic import read_topic_stream
 
 
 def decoded_stream(messages: DataFrame, delay: str = settings.WATERMARK,
-                   skip_redelivered: bool = False) -> DataFrame:
+                   skip_redelivered: bool = False, future_horizon: str | None = None) -> DataFrame:
     """Timed readings of a message stream under an event-time watermark.
 
     With ``skip_redelivered``, a payload seen before is dropped by Spark's
@@ -37,9 +37,20 @@ def decoded_stream(messages: DataFrame, delay: str = settings.WATERMARK,
     watermark while its window is still open is dropped here, although the
     window statistics alone would still count it; ``StreamReplay`` with
     ``skip_redelivered=True`` gives the exact changelog.
+
+    With ``future_horizon`` (for example ``"1 hour"``), readings stamped more
+    than that ahead of their arrival are skipped before the watermark, so a
+    clock error (epoch milliseconds read as seconds) cannot push the
+    watermark years ahead and make every later reading late.
     """
     cols = ["payload"] if skip_redelivered else []
-    d = with_decoded(messages, *cols).where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    if future_horizon:
+        cols.append("broker_time")
+    d = with_decoded(messages, *cols).where(F.col("event_time").isNotNull())
+    if future_horizon:
+        bound = F.col("broker_time") + F.expr(f"INTERVAL {future_horizon}")
+        d = d.where(F.col("event_time") <= bound).drop("broker_time")
+    d = d.withWatermark("event_time", delay)
     if skip_redelivered:
         d = d.dropDuplicatesWithinWatermark(["payload"]).drop("payload")
     return d
@@ -47,9 +58,10 @@ def decoded_stream(messages: DataFrame, delay: str = settings.WATERMARK,
 
 def statistics(messages: DataFrame, duration: str = settings.WINDOW,
                delay: str = settings.WATERMARK, zone: str = settings.LOCAL_ZONE,
-               skip_redelivered: bool = False) -> DataFrame:
+               skip_redelivered: bool = False, future_horizon: str | None = None) -> DataFrame:
     """Streaming window means in the statistics table layout."""
-    return as_stats_rows(window_means(decoded_stream(messages, delay, skip_redelivered), duration), zone)
+    readings = decoded_stream(messages, delay, skip_redelivered, future_horizon)
+    return as_stats_rows(window_means(readings, duration), zone)
 
 
 def batch_writer(write: Callable[[DataFrame], object]) -> Callable[[DataFrame, int], None]:
@@ -85,11 +97,12 @@ def start_statistics_job(spark: SparkSession, source, sink, checkpoint: str,
                          mode: str = "update", trigger: dict | None = None,
                          duration: str = settings.WINDOW, delay: str = settings.WATERMARK,
                          zone: str = settings.LOCAL_ZONE, skip_redelivered: bool = False,
-                         source_options: dict | None = None) -> StreamingQuery:
+                         source_options: dict | None = None,
+                         future_horizon: str | None = None) -> StreamingQuery:
     """Run the statistics job from ``source`` (a ``KafkaTopic`` or topic
     folder) into ``sink``: a statistics table folder, or a batch writer such
     as ``gustline.sinks.tables.jdbc_stats_writer(url)``."""
     messages = read_topic_stream(spark, source, **(source_options or {}))
-    stats = statistics(messages, duration, delay, zone, skip_redelivered)
+    stats = statistics(messages, duration, delay, zone, skip_redelivered, future_horizon)
     write = sink if callable(sink) else (lambda b: append_stats(b, sink))
     return write_batches(stats, write, checkpoint, mode, trigger)

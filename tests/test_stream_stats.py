@@ -158,3 +158,26 @@ def test_delay_tradeoff_agrees_with_the_replay(spark, small_dir):
     assert rows[30].n_appended_rows == replay.appended_rows().count()
     assert rows[0].n_dropped >= rows[30].n_dropped >= rows[3600].n_dropped
     assert len({r.n_timed for r in rows.values()}) == 1
+
+
+def test_future_horizon_keeps_a_clock_error_from_stalling_the_stream(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    topic = os.path.join(root, "topic")
+    # Made-up clock error: batch 0 carries a reading stamped in milliseconds.
+    bad = _messages(spark, [0]).limit(1).withColumn("msg_offset", F.lit(999).cast("long")).withColumn(
+        "payload", F.lit(bytearray(json.dumps({"city": "Thử Một", "province": "Tỉnh A", "temperature": 1.0,
+                                                "humidity": 1, "wind_speed": 1.0,
+                                                "timestamp": T0.timestamp() * 1000}).encode())))
+    bad.coalesce(1).write.mode("append").parquet(topic)
+    _publish(spark, topic, range(6))
+    got = {}
+    for horizon in (None, "1 hour"):
+        sink, ckpt = os.path.join(root, f"sink-{horizon}"), os.path.join(root, f"ckpt-{horizon}")
+        q = start_statistics_job(spark, topic, sink, ckpt, trigger={"availableNow": True},
+                                 source_options={"maxFilesPerTrigger": 1}, future_horizon=horizon)
+        q.awaitTermination()
+        got[horizon] = read_stats_folder(spark, sink).where("year(window_start) < 3000")
+    # Without the guard, later batches are dropped as late; with it, the
+    # scripted changelog is appended as if the bad reading never arrived.
+    assert got[None].count() < len(EXPECTED_UPDATES)
+    assert sorted(_as_seconds(got["1 hour"])) == sorted((s, m) for _, s, m in EXPECTED_UPDATES)
