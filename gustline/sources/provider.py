@@ -25,20 +25,23 @@ from gustline import schemas, settings
 
 Transport = Callable[[Sequence[float], Sequence[float], Sequence[str]], Sequence[Sequence[float]]]
 
-_ANSWERS = pa.list_(pa.list_(pa.float64()))
-
-
-def _utc_now() -> datetime:
-    return datetime.now(timezone.utc)
-
 
 def fetch_conditions(requests: DataFrame, transport: Transport,
                      variables: Sequence[str] = settings.VARIABLES,
-                     clock: Callable[[], datetime] = _utc_now) -> DataFrame:
+                     clock: Callable[[], datetime] | None = None) -> DataFrame:
     """Look up every request (``request_id, tick, locations``); returns
-    provider calls: the request plus ``fetched_at`` and ``responses``."""
+    provider calls: the request plus ``fetched_at`` and ``responses``.
+    ``clock`` (default: the executor's UTC clock) stamps each answer.
+
+    Everything the tasks run is defined here or passed in, so it travels
+    with the task and executors need not have this package installed.
+    """
     variables = list(variables)
     out_schema = schemas.PROVIDER_CALL
+    answers_type = pa.list_(pa.list_(pa.float64()))
+    if clock is None:
+        def clock() -> datetime:
+            return datetime.now(timezone.utc)
 
     def lookup(batches):
         for batch in batches:
@@ -59,7 +62,7 @@ def fetch_conditions(requests: DataFrame, transport: Transport,
                     batch.column("tick"),
                     pa.array(fetched, type=pa.timestamp("us", tz="UTC")),
                     batch.column("locations"),
-                    pa.array(answers, type=_ANSWERS),
+                    pa.array(answers, type=answers_type),
                 ],
                 names=out_schema.fieldNames(),
             )
@@ -82,7 +85,7 @@ def poll_conditions(spark, requests: DataFrame, transport: Transport,
                     on_calls: Callable[[DataFrame, int], None], checkpoint: str,
                     interval: str = f"{settings.TICK_SECONDS} seconds",
                     variables: Sequence[str] = settings.VARIABLES,
-                    clock: Callable[[], datetime] = _utc_now) -> StreamingQuery:
+                    clock: Callable[[], datetime] | None = None) -> StreamingQuery:
     """Poll the provider for every request on a fixed-rate trigger.
 
     Each tick looks up all requests once and hands the recorded calls to
