@@ -122,11 +122,11 @@ class StreamReplay:
     def group_batches(self) -> DataFrame:
         """Per (group, batch) with a kept reading: partial sums and counts.
 
-        Kept readings are hash-partitioned by window group once; both the
-        per-batch aggregation and the running sums over a group's batches
-        reuse that partitioning, so the readings cross the network once.
+        The aggregation has a map-side stage, so a place that sends many
+        readings into one window crosses the network as one partial row per
+        task; the running sums then shuffle only these aggregated rows.
         """
-        kept = self.classified.where("kept").repartition("window", *KEYS)
+        kept = self.classified.where("kept")
         return kept.groupBy("window", *KEYS, "batch").agg(
             F.sum("temperature").alias("sum_t"),
             F.count("temperature").alias("n_t"),
