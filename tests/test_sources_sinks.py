@@ -103,3 +103,14 @@ def test_empty_batches_are_not_written(spark):
     run(spark.createDataFrame([(None, None, "A", "P", 1.0, 1.0)], schemas.STATS), 1)
     assert calls == [1]
     assert append_stats(spark.createDataFrame([], schemas.STATS), os.path.join(tempfile.mkdtemp(), "t")) is False
+
+
+def test_spread_only_splits_under_split_scans(spark):
+    from gustline.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100, numPartitions=1)
+    many = spark.range(100, numPartitions=cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many).rdd.getNumPartitions() == cores * 2
+    assert sorted(r.id for r in spread(few).collect()) == list(range(100))
