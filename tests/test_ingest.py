@@ -87,6 +87,8 @@ def test_rounding_matches_exact_decimal_rounding(spark):
     values = [0.125, 0.375, -0.125, 2.675, 1.005, 0.0, -0.0, 1e-9, 12345.675]
     values += [struct.unpack("f", struct.pack("f", rnd.uniform(-50, 50)))[0] for _ in range(3000)]
     values += [k / 8 for k in range(-400, 400)]
+    # Decimal near-ties such as 2.675, whose nearest double lies just off the tie.
+    values += [float(f"{s}{k}.{d:02d}5") for s in ("", "-") for k in range(0, 40) for d in range(100)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.r for r in df.select(round_half_even(F.col("x"), 2).alias("r")).collect()]
     for v, g in zip(values, got):

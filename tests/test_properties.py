@@ -71,3 +71,16 @@ def test_last_revision_equals_batch_mean_without_late_rows(spark, small_dir):
             assert (got is None and want is None) or _same(got, want) or abs(got - want) <= 1e-9 * max(1, abs(want))
         checked += 1
     assert checked > 0.9 * len(batch)
+
+
+@hsettings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(xs=st.lists(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False), min_size=50, max_size=300))
+def test_rounding_is_exact_for_any_double(spark, xs):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from gustline.functions.measures import round_half_even
+
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r.r for r in df.select(round_half_even(F.col("x"), 2).alias("r")).collect()]
+    for x, g in zip(xs, got):
+        assert g == float(Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)), x
