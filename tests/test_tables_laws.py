@@ -42,3 +42,33 @@ def test_latest_means_are_the_last_rows_written(spark, scale):
         want = last[(g.window_start, g.window_end, g.city, g.province)]
         assert _same(g.avg_temp, want["avg_temp"]) and _same(g.avg_wind_speed, want["avg_wind_speed"])
         assert g.n_revisions == counts[(g.window_start, g.window_end, g.city, g.province)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_producer_laws(spark, scale):
+    from gustline.plans import ingest_jobs
+
+    d = sf_dir(scale)
+    pairs = {(r.request_id, r.location_id) for r in ingest_jobs.paired_readings_job(spark, d).collect()}
+    built = [(r.request_id, r.location_id) for r in ingest_jobs.built_readings_job(spark, d).collect()]
+    paired_rows = {(r.request_id, r.position): r.location_id for r in ingest_jobs.paired_readings_job(spark, d).collect()}
+    rejected = [(r.request_id, paired_rows[(r.request_id, r.position)]) for r in ingest_jobs.reading_rejects_job(spark, d).collect()]
+    assert sorted(built + rejected) == sorted((request_id, loc) for (request_id, _), loc in paired_rows.items())
+    assert set(built) <= pairs
+    ticks = {r.request_id: r.tick for r in ingest_jobs.complete_responses_job(spark, d).collect()}
+    per_tick = {}
+    for request_id, _ in built:
+        per_tick[ticks[request_id]] = per_tick.get(ticks[request_id], 0) + 1
+    counts = {r.tick: r.readings_sent for r in ingest_jobs.delivery_counts_job(spark, d).collect()}
+    assert all(counts.get(t, 0) == n for t, n in per_tick.items())
+    assert sum(counts.values()) == len(built)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_undecodable_messages_are_the_untimed_undecodable_ones(spark, scale):
+    from gustline.plans import topic_jobs
+
+    d = sf_dir(scale)
+    bad = {r.msg_offset for r in topic_jobs.undecodable_messages_job(spark, d).collect()}
+    untimed = {r.msg_offset: r.decodable for r in topic_jobs.untimed_readings_job(spark, d).collect()}
+    assert bad == {o for o, ok in untimed.items() if not ok}
