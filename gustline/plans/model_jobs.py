@@ -13,7 +13,7 @@ def temperature_nowcast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.temperature_nowcast(read_messages(spark, data_dir))
 
 
-def nowcast_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_nowcast_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of the nowcast against persistence."""
     return models.nowcast_holdout(read_messages(spark, data_dir))
 
