@@ -91,3 +91,18 @@ def test_undecodable_bodies(spark):
     # Every undecodable body is untimed and not decodable; an object whose
     # fields are all wrong is decodable but untimed.
     assert untimed == {**{i: False for i in reasons}, len(payloads) - 1: True}
+
+
+def test_single_expression_decoder_agrees(spark):
+    from gustline.functions.decode import decode_reading, payload_text
+
+    payloads = [c[1] for c in CASES] + [c[1] for c in UNDECODABLE]
+    msgs = _messages(spark, payloads)
+    struct = msgs.select("msg_offset", decode_reading(payload_text(F.col("payload"))).alias("r"))
+    one = {r.msg_offset: r.r for r in struct.collect()}
+    frame = {r.msg_offset: r for r in decode_messages(msgs).drop("event_time").collect()}
+    for offset, row in frame.items():
+        rec = one[offset]
+        for f in schemas.READING_FIELDS:
+            a, b = (None if rec is None else rec[f]), row[f]
+            assert (a == b) or (isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b)), (offset, f)
