@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.window import Window
 
 from gustline.workspace import materialize
 
@@ -57,9 +58,13 @@ def shingled(texts: list[str], width: int) -> tuple[np.ndarray, ...]:
             line[:n][inside], tokens[inside])
 
 
-def _by_rarity(line: np.ndarray, tokens: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Different tokens of each line, rarest first: line, token, place in the line, size of the line."""
-    order = np.lexsort((tokens, rarity[(tokens % np.uint64(len(rarity))).astype(np.int64)], line))
+def _by_rarity(line: np.ndarray, tokens: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Different tokens of each line, rarest first: line, token, place in the line, size of the line.
+
+    ``rank`` orders the groups of tokens; one number holds all that is sorted by.
+    """
+    key = (line.astype(np.uint64) << np.uint64(42)) | (rank[tokens % np.uint64(len(rank))] << np.uint64(26)) | (tokens >> np.uint64(38))
+    order = np.argsort(key)
     line, tokens = line[order], tokens[order]
     new = np.ones(len(line), dtype=bool)
     new[1:] = (line[1:] != line[:-1]) | (tokens[1:] != tokens[:-1])
@@ -80,10 +85,13 @@ def _bits(keys: DataFrame) -> np.ndarray:
 
 def _candidates(postings: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of lines that share a posted token and pass the filters, and the
-    postings of tokens that more than ``CROWD`` lines share."""
-    postings = np.unique(postings)
+    lines that share one with more than ``CROWD``."""
+    token = np.sort(postings["token"])
+    shared = np.unique(token[1:][token[1:] == token[:-1]])
+    at = np.minimum(np.searchsorted(shared, postings["token"]), max(0, len(shared) - 1))
+    postings = np.unique(postings[shared[at] == postings["token"]] if len(shared) else postings[:0])
     token = postings["token"]
-    starts = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(token)), dtype=bool), token[1:] != token[:-1])))
     sizes = np.diff(np.append(starts, len(token)))
     crowded = np.repeat(sizes > CROWD, sizes)
     rows = postings[np.repeat((sizes > 1) & (sizes <= CROWD), sizes)]
@@ -99,7 +107,7 @@ def _candidates(postings: np.ndarray, similarity: float) -> tuple[np.ndarray, np
         rest = np.minimum(x - a["place"], y - b["place"])
         good = (rest >= needed) & (np.minimum(x, y) >= similarity * np.maximum(x, y) - 1e-9)
         found.append(np.column_stack([a["line"][good], b["line"][good]]))
-    return np.unique(np.concatenate(found), axis=0), postings[crowded]
+    return np.unique(np.concatenate(found), axis=0), np.unique(postings["line"][crowded])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -111,20 +119,30 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("line")).distinct())
 
 
-def _from_crowds(crowds: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Later lines among those that share a very common token.
+def _from_crowds(sets: DataFrame, similarity: float) -> DataFrame:
+    """Later lines among those that share a token with many others.
 
-    Each is compared with the earliest of its crowd; only those that this leaves
+    Their tokens are ordered anew by how many of these lines hold them, which
+    leaves in each prefix only what is rare even here. Each line is compared with
+    the earliest that shares a token of its prefix; only those that this leaves
     are compared with all earlier ones.
     """
-    members = materialize(crowds.join(sets.select("line", "at"), "line").select("token", "line", "at"))
+    tokens = sets.select("line", "at", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    shared = materialize(tokens.groupBy("token").agg(F.count("*").alias("held_by")).where("held_by > 1"))
+    # Tokens that no other line holds come first in the order, and need no row.
+    rarest = Window.partitionBy("line").orderBy("held_by", "token")
+    placed = (tokens.join(shared, "token")
+              .withColumn("place", F.row_number().over(rarest) + F.col("size") - F.count("*").over(Window.partitionBy("line"))))
+    members = materialize(placed.where(F.col("place") <= F.col("size") - F.ceil(F.lit(similarity) * F.col("size") - F.lit(1e-9)) + 1)
+                          .select("token", "line", "at", "size"))
     first = materialize(members.groupBy("token").agg(F.min(F.struct("at", "line")).alias("first")))
     pairs = members.join(first, "token").select(F.col("line").alias("a"), F.col("first.line").alias("b")).where("a != b").distinct()
     later = materialize(_verified(materialize(pairs), sets, similarity))
     left = members.join(later, "line", "left_anti").join(first, "token").where(F.col("first.line") != F.col("line"))
-    left = materialize(left.select("token", F.col("line").alias("a"), F.col("at").alias("a_at")))
-    others = members.select("token", F.col("line").alias("b"), F.col("at").alias("b_at"))
-    rest = left.join(others, "token").where("b_at < a_at").select("a", "b").distinct()
+    left = materialize(left.select("token", F.col("line").alias("a"), F.col("at").alias("a_at"), F.col("size").alias("a_size")))
+    others = members.select("token", F.col("line").alias("b"), F.col("at").alias("b_at"), F.col("size").alias("b_size"))
+    alike = F.least("a_size", "b_size") >= F.lit(similarity) * F.greatest("a_size", "b_size") - F.lit(1e-9)
+    rest = left.join(others, "token").where(F.col("b_at") < F.col("a_at")).where(alike).select("a", "b").distinct()
     return later.union(_verified(rest, sets, similarity))
 
 
@@ -152,17 +170,20 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, id_
     rarity = np.zeros((256, per_part), dtype=np.int64)
     for part, counts in zip(counted["part"], counted["counts"]):
         rarity[part] = counts
-    rarity = spark.sparkContext.broadcast(rarity.ravel())
+    rank = np.empty(RARITY_GROUPS, dtype=np.uint64)
+    rank[np.argsort(rarity.ravel(), kind="stable")] = np.arange(RARITY_GROUPS, dtype=np.uint64)
+    rank = spark.sparkContext.broadcast(rank)
     lines = surveyed.where("part < 0").select(F.inline(F.arrays_zip("line", "doc_id", "place")))
     at = F.struct("doc_id", "place").alias("at")
     firsts = materialize(lines.groupBy("line").agg(F.min(at).alias("at")))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def post(batches):
-        held, n = [], 0
+        held, n, seen = [], 0, np.empty(0, dtype=np.int64)
 
         def flush():
-            postings = np.unique(np.concatenate(held))  # sorted by token, so by bucket
+            postings = np.concatenate(held)
+            postings = postings[np.argsort(postings["token"])]  # and so by bucket
             bucket = (postings["token"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             full = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
@@ -170,7 +191,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, id_
 
         for batch in batches:
             _, _, hashes, line, tokens = shingled(batch["text"].tolist(), width)
-            line, tokens, place, size = _by_rarity(line, tokens, rarity.value)
+            # Copies of a line need no postings of their own.
+            fresh = np.zeros(len(hashes), dtype=bool)
+            fresh[np.unique(hashes, return_index=True)[1]] = True
+            fresh &= ~np.isin(hashes, seen)
+            seen = np.concatenate([seen, hashes[fresh]])
+            line, tokens, place, size = _by_rarity(line[fresh[line]], tokens[fresh[line]], rank.value)
             prefix = place <= size - np.ceil(similarity * size - 1e-9)
             some = np.empty(int(prefix.sum()), dtype=POSTING)
             some["token"], some["line"] = tokens[prefix], hashes[line[prefix]]
@@ -179,17 +205,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, id_
             n += len(some)
             if n > 1_000_000:
                 yield flush()
-                held, n = [], 0
+                held, n, seen = [], 0, seen[:0]
         if held:
             yield flush()
 
     def meet(part: pd.DataFrame) -> pd.DataFrame:
         pairs, crowd = _candidates(np.frombuffer(b"".join(part["postings"]), dtype=POSTING), similarity)
-        return pd.DataFrame({"a": np.concatenate([pairs[:, 0], crowd["line"]]), "b": np.concatenate([pairs[:, 1], crowd["token"].view(np.int64)]),
+        return pd.DataFrame({"a": np.concatenate([pairs[:, 0], crowd]), "b": np.concatenate([pairs[:, 1], crowd]),
                              "crowd": np.repeat([False, True], [len(pairs), len(crowd)])})
 
     met = materialize(rows.mapInPandas(post, "bucket int, postings binary").groupBy("bucket").applyInPandas(meet, "a long, b long, crowd boolean"))
-    pairs, crowds = met.where("not crowd").select("a", "b").distinct(), met.where("crowd").select(F.col("a").alias("line"), F.col("b").alias("token"))
+    pairs, crowds = met.where("not crowd").select("a", "b").distinct(), met.where("crowd").select(F.col("a").alias("line")).distinct()
     wanted = materialize(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).union(crowds.select("line")).distinct().join(firsts, "line"))
     docs_on = spark.sparkContext.broadcast(_bits(wanted.select("at.doc_id")))
     lines_on = spark.sparkContext.broadcast(_bits(wanted.select("line")))
@@ -198,15 +224,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, id_
         for batch in batches:
             batch = batch[docs_on.value[batch["doc_id"].to_numpy() % FILTER_BITS]]
             _, _, hashes, line, tokens = shingled(batch["text"].tolist(), width)
-            line, tokens, _, _ = _by_rarity(line, tokens, rarity.value)
-            cuts = np.searchsorted(line, np.arange(len(hashes) + 1))
-            keep = np.flatnonzero(lines_on.value[hashes % FILTER_BITS])
-            _, first = np.unique(hashes[keep], return_index=True)
-            yield pd.DataFrame({"line": hashes[keep[first]], "tokens": [tokens[cuts[i]:cuts[i + 1]].view(np.int64) for i in keep[first]]})
+            keep = lines_on.value[hashes % FILTER_BITS]
+            keep[np.setdiff1d(np.arange(len(hashes)), np.unique(hashes, return_index=True)[1])] = False
+            line, tokens, _, _ = _by_rarity(line[keep[line]], tokens[keep[line]], rank.value)
+            keep = np.flatnonzero(keep)
+            starts, ends = np.searchsorted(line, keep), np.searchsorted(line, keep, side="right")
+            yield pd.DataFrame({"line": hashes[keep], "tokens": [tokens[a:b].view(np.int64) for a, b in zip(starts, ends)]})
 
     found = rows.mapInPandas(collect_sets, "line long, tokens array<long>").join(wanted, "line")
     sets = materialize(found.groupBy("line").agg(F.first("tokens").alias("tokens"), F.first("at").alias("at")))
-    later = _verified(pairs, sets, similarity).union(_from_crowds(crowds, sets, similarity)).distinct()
+    later = _verified(pairs, sets, similarity).union(_from_crowds(materialize(sets.join(crowds, "line", "left_semi")), similarity)).distinct()
     verdicts = materialize(firsts.join(later.withColumn("later", F.lit(True)), "line", "left"))
     return (lines.join(verdicts, "line").where(F.col("later") | (F.struct("doc_id", "place") != F.col("at")))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("lines")))
