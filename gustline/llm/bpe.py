@@ -49,7 +49,7 @@ def byte_letters() -> list[str]:
 class ByteBPE:
     """A vocabulary in the JSON form of the tokenizers library."""
 
-    def __init__(self, source: str, remembered: int = 400_000):
+    def __init__(self, source: str, remembered: int = 700_000):
         config = json.loads(source)
         vocabulary, merges = config["model"]["vocab"], config["model"]["merges"]
         letters = byte_letters()

@@ -26,7 +26,7 @@ class WordEncoder:
     """Ids of whole texts by a vocabulary that never joins words across spaces
     or line ends, so that each word is encoded once and remembered."""
 
-    def __init__(self, source: str, remembered: int = 400_000):
+    def __init__(self, source: str, remembered: int = 1_000_000):
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -223,7 +223,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, chains: int = 20_
     return model
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_kind: tuple[int, int] = (4_000, 1_000),
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_kind: tuple[int, int] = (3_000, 1_000),
                  id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Train on a bounded sample of labelled documents.
 
