@@ -88,10 +88,10 @@ def _balanced(groups: DataFrame, shards: int, fan_in: int) -> DataFrame:
             level.withColumn("up", F.pmod("node", F.lit(buckets)))
             .groupBy("up").applyInPandas(nodes, "node long, up long, slots array<int>, sums array<double>")
         )
-        step = level.select(F.col("node").alias("via"), F.col("up").alias("next"), F.col("slots").alias("then"))
-        place = step.select(F.col("via").alias("node"), "next", F.col("then").alias("slots")) if place is None else (
-            place.join(step, F.col("next") == F.col("via"))
-            .select("node", step["next"], F.transform("slots", lambda s: F.get("then", s)).alias("slots"))
+        step = level.select(F.col("node").alias("via"), "up", F.col("slots").alias("then"))
+        place = step.select(F.col("via").alias("node"), F.col("up").alias("top"), F.col("then").alias("slots")) if place is None else (
+            place.join(step, F.col("top") == F.col("via"))
+            .select("node", F.col("up").alias("top"), F.transform("slots", lambda s: F.get("then", s)).alias("slots"))
         )
         if buckets == 1:
             break
