@@ -38,6 +38,7 @@ def _parse(text: Column, schema: T.StructType) -> Column:
         {
             "mode": "PERMISSIVE",
             "allowNonNumericNumbers": "true",
+            "allowSingleQuotes": "false",
             "columnNameOfCorruptRecord": _CORRUPT,
         },
     )
@@ -127,9 +128,9 @@ def is_json_object(text: Column) -> Column:
         any_value = any_value | parsed[name].isNotNull()
     clean = parsed[_CORRUPT].isNull()
     as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()),
-                         {"allowNonNumericNumbers": "true"})
+                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
     return (
-        F.when(text.isNull() | (F.length(text) == 0), F.lit(False))
+        F.when(text.isNull() | ~text.rlike(r"\S"), F.lit(False))
         .when(any_value | clean, F.lit(True))
         .otherwise(as_map.isNotNull())
     )

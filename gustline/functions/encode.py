@@ -9,8 +9,10 @@ from gustline import schemas
 # Spark's JSON writer quotes non-finite doubles ("NaN"); a JSON reader that
 # follows the reading schema would take such a string as the wrong kind, so
 # these tokens are written bare, as JSON-with-NaN producers do. Quotes inside
-# string values are always escaped, so the pattern can only meet a field.
-_QUOTED_NONFINITE = r'([{,])"([A-Za-z_]+)":"(NaN|Infinity|-Infinity)"'
+# string values are always escaped, so the pattern can only meet a field;
+# only the two measures are numbers that may be non-finite (a place may be
+# called "NaN").
+_QUOTED_NONFINITE = r'([{,])"(temperature|wind_speed)":"(NaN|Infinity|-Infinity)"'
 
 
 def encode_reading(*fields: Column | str) -> Column:

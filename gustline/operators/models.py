@@ -44,13 +44,15 @@ def hourly_temperatures(messages: DataFrame) -> DataFrame:
 NOWCAST_FEATURES = ["temp", "lag1", "lag2", "lag24", "place_mean", "hod_sin", "hod_cos"]
 
 
-def nowcast_features(hourly: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
+def nowcast_features(hourly: DataFrame, zone: str = settings.LOCAL_ZONE, known_until=None) -> DataFrame:
     """Per place and hour: the hour's mean and lagged means (1, 2 and 24
     hours earlier, falling back to the current mean when that hour has no
-    readings), the place's overall mean, the local hour of the predicted
+    readings), the place's overall mean (over hours up to ``known_until``, if
+    given, so that later ones can be held out), the local hour of the predicted
     hour as a point on the circle, and the next hour's mean as the label
     (null when the next hour has no readings)."""
     place = Window.partitionBy(*KEYS)
+    known = F.lit(True) if known_until is None else F.col("hour") <= known_until
 
     h = hourly
     for k in (1, 2, 24):
@@ -64,7 +66,7 @@ def nowcast_features(hourly: DataFrame, zone: str = settings.LOCAL_ZONE) -> Data
     return h.select(
         *KEYS, "hour", "temp",
         *[F.coalesce(F.col(f"lag{k}"), F.col("temp")).alias(f"lag{k}") for k in (1, 2, 24)],
-        F.avg("temp").over(place).alias("place_mean"),
+        F.coalesce(F.avg(F.when(known, F.col("temp"))).over(place), F.col("temp")).alias("place_mean"),
         F.sin(angle).alias("hod_sin"), F.cos(angle).alias("hod_cos"),
         "label",
     )
@@ -85,9 +87,9 @@ def nowcast_holdout(messages: DataFrame, holdout_hours: int = 24, zone: str = se
     """Held-out accuracy: train on all but the last ``holdout_hours`` of the
     span, predict those hours, and compare the root mean squared error with
     persistence (next hour = this hour). One row."""
-    feats = materialize(nowcast_features(materialize(hourly_temperatures(messages)), zone))
-    last = feats.select(F.max("hour")).scalar()
-    cut = last - F.expr(f"INTERVAL {holdout_hours} HOURS")
+    hourly = materialize(hourly_temperatures(messages))
+    cut = F.lit(hourly.agg(F.max("hour")).first()[0]) - F.expr(f"INTERVAL {holdout_hours} HOURS")
+    feats = materialize(nowcast_features(hourly, zone, known_until=cut))
     model = fit_nowcast(feats.where(F.col("hour") + _hour() <= cut))
     test = model.transform(_assembler().transform(
         feats.where((F.col("hour") + _hour() > cut) & F.col("label").isNotNull())))
@@ -146,10 +148,15 @@ def station_climate_clusters(messages: DataFrame, k: int = 4, seed: int = 7,
                              max_iter: int = 100, tol: float = 1e-6,
                              zone: str = settings.LOCAL_ZONE) -> DataFrame:
     """Climate zones: k-means on standardised daily profiles, iterated until
-    the zone centres stop moving (``tol``) or ``max_iter`` rounds."""
+    the zone centres stop moving (``tol``). ``max_iter`` is what is tried first;
+    a fit that used all of it is repeated with twice as many."""
     prof = materialize(daily_profiles(messages, zone))
     vec = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="zone")
-    zones = km.fit(scaled).transform(scaled)
+    while True:
+        fit = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="zone").fit(scaled)
+        if fit.summary.numIter < max_iter:
+            break
+        max_iter *= 2
+    zones = fit.transform(scaled)
     return zones.select(*KEYS, F.col("zone").cast("int").alias("zone"), "n_days", *PROFILE_FEATURES)

@@ -85,7 +85,10 @@ def merge_final(existing: DataFrame, fresh: DataFrame) -> DataFrame:
 def _same(a, b, rel: float):
     both_null = a.isNull() & b.isNull()
     both_nan = F.isnan(a) & F.isnan(b)
-    close = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
+    # Spark orders NaN above all numbers and takes it as equal to itself, so
+    # only finite values are compared within the tolerance.
+    finite = (F.abs(a) < float("inf")) & (F.abs(b) < float("inf"))
+    close = finite & (F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b)))
     return F.coalesce(both_null | both_nan | (a == b) | close, F.lit(False))
 
 

@@ -12,9 +12,9 @@ sagg AS (
            bool_or(
                c.window_start IS NOT NULL
                AND ((s.avg_temp IS NULL AND c.avg_temp IS NULL) OR s.avg_temp = c.avg_temp
-                    OR abs(s.avg_temp - c.avg_temp) <= 1e-9 * greatest(abs(s.avg_temp), abs(c.avg_temp)))
+                    OR isfinite(s.avg_temp) AND isfinite(c.avg_temp) AND abs(s.avg_temp - c.avg_temp) <= 1e-9 * greatest(abs(s.avg_temp), abs(c.avg_temp)))
                AND ((s.avg_wind_speed IS NULL AND c.avg_wind_speed IS NULL) OR s.avg_wind_speed = c.avg_wind_speed
-                    OR abs(s.avg_wind_speed - c.avg_wind_speed) <= 1e-9 * greatest(abs(s.avg_wind_speed), abs(c.avg_wind_speed)))
+                    OR isfinite(s.avg_wind_speed) AND isfinite(c.avg_wind_speed) AND abs(s.avg_wind_speed - c.avg_wind_speed) <= 1e-9 * greatest(abs(s.avg_wind_speed), abs(c.avg_wind_speed)))
            ) AS any_match
     FROM s LEFT JOIN c
       ON s.window_start = c.window_start AND s.city IS NOT DISTINCT FROM c.city AND s.province IS NOT DISTINCT FROM c.province

@@ -16,11 +16,24 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from gustline import settings
 from gustline.functions.timecols import local_date, utc_hour, wall_clock
+from gustline.functions.decode import MAX_EPOCH_SECONDS
 from gustline.operators.messages import timed_readings
 
 KEYS = ("city", "province")
 
 
+def in_window_range() -> Column:
+    """Whether a reading's event time leaves room for a window or a local day
+    around it; within two days of the ends of the timestamp range their bounds
+    would overflow and fail the whole job."""
+    return F.abs(F.col("timestamp")) < F.lit(MAX_EPOCH_SECONDS - 2 * 86_400)
+
+
+def window_readings(messages: DataFrame) -> DataFrame:
+    """Timed readings that a window can hold."""
+    return timed_readings(messages).where(in_window_range())
+
+
 def mean_of(name: str, exact_scale: int | None = None) -> Column:
     """Mean of a double column: null values ignored, NaN if any value is NaN,
     null when there is no value.
@@ -81,7 +94,7 @@ def window_stats_batch(messages: DataFrame, duration: str = settings.WINDOW,
     """The statistics job in batch over a whole topic: every timed reading
     counts, redelivered copies included. ``exact_scale=2`` gives means that
     are identical however the topic is partitioned."""
-    return window_stats(timed_readings(messages), duration, zone, exact_scale)
+    return window_stats(window_readings(messages), duration, zone, exact_scale)
 
 
 def distinct_payloads(messages: DataFrame) -> DataFrame:
@@ -103,7 +116,7 @@ def window_reading_counts(messages: DataFrame, duration: str = settings.WINDOW,
                           zone: str = settings.LOCAL_ZONE) -> DataFrame:
     """How many readings (and non-null measures) each window mean covers."""
     agg = window_means(
-        timed_readings(messages),
+        window_readings(messages),
         duration,
         aggs=[
             F.count(F.lit(1)).alias("n_readings"),
@@ -121,7 +134,7 @@ def nan_windows(messages: DataFrame, duration: str = settings.WINDOW,
                 zone: str = settings.LOCAL_ZONE) -> DataFrame:
     """Window groups whose means are poisoned by a NaN reading."""
     agg = window_means(
-        timed_readings(messages),
+        window_readings(messages),
         duration,
         aggs=[
             F.count(F.when(F.isnan("temperature"), True)).alias("n_nan_temp"),
@@ -140,7 +153,7 @@ def sliding_means(messages: DataFrame, length: str = "60 seconds", slide: str =
     """Smoothed means: windows of ``length`` starting every ``slide``; each
     reading falls in length/slide windows."""
     agg = window_means(
-        timed_readings(messages), length, slide,
+        window_readings(messages), length, slide,
         aggs=[*mean_temp_wind(), F.count(F.lit(1)).alias("n_readings")],
     )
     return as_stats_rows(agg, zone, measures=("avg_temp", "avg_wind_speed", "n_readings"))
@@ -148,7 +161,7 @@ def sliding_means(messages: DataFrame, length: str = "60 seconds", slide: str =
 
 def hourly_city_means(messages: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
     """Hourly means per city and province; hours as local wall clock."""
-    r = timed_readings(messages)
+    r = window_readings(messages)
     return r.groupBy(utc_hour(F.col("event_time")).alias("hour"), *KEYS).agg(
         *mean_temp_wind(),
         F.avg("humidity").alias("avg_humidity"),
@@ -162,7 +175,7 @@ def hourly_city_means(messages: DataFrame, zone: str = settings.LOCAL_ZONE) -> D
 def daily_province_means(messages: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
     """Daily (local midnight to midnight) means per province, with readings
     and distinct reporting cities."""
-    r = timed_readings(messages)
+    r = window_readings(messages)
     return r.groupBy(local_date(F.col("event_time"), zone).alias("day"), "province").agg(
         *mean_temp_wind(),
         F.count(F.lit(1)).alias("n_readings"),
@@ -177,7 +190,7 @@ def _finite_temp() -> Column:
 def city_daily_extremes(messages: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
     """Lowest and highest temperature per local day, city and province,
     ignoring null and NaN values."""
-    r = timed_readings(messages)
+    r = window_readings(messages)
     t = _finite_temp()
     return r.groupBy(local_date(F.col("event_time"), zone).alias("day"), *KEYS).agg(
         F.min(t).alias("min_temp"),
@@ -193,7 +206,7 @@ def temperature_quantiles_daily(messages: DataFrame, zone: str = settings.LOCAL_
     ``percentile_approx`` keeps a bounded summary per group (rank error at
     most n/accuracy), so a hot province costs no more memory than any other.
     """
-    r = timed_readings(messages).where(
+    r = window_readings(messages).where(
         F.col("temperature").isNotNull() & ~F.isnan("temperature")
     )
     q = F.percentile_approx("temperature", [0.5, 0.9], accuracy)
@@ -205,7 +218,7 @@ def temperature_quantiles_daily(messages: DataFrame, zone: str = settings.LOCAL_
 def approx_distinct_cities_hourly(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC hour: readings (exact) and an estimate of distinct reporting
     (city, province) pairs, from a fixed-size HyperLogLog++ sketch."""
-    r = timed_readings(messages).where(F.col("city").isNotNull() & F.col("province").isNotNull())
+    r = window_readings(messages).where(F.col("city").isNotNull() & F.col("province").isNotNull())
     return r.groupBy(utc_hour(F.col("event_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.approx_count_distinct(F.struct("city", "province"), rsd).alias("approx_places"),

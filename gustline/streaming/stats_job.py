@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline import settings
 from gustline.functions.decode import with_decoded
-from gustline.operators.windows import as_stats_rows, window_means
+from gustline.operators.windows import as_stats_rows, in_window_range, window_means
 from gustline.sinks.tables import append_stats
 from gustline.sources.topic import read_topic_stream
 
@@ -46,7 +46,7 @@ def decoded_stream(messages: DataFrame, delay: str = settings.WATERMARK,
     cols = ["payload"] if skip_redelivered else []
     if future_horizon:
         cols.append("broker_time")
-    d = with_decoded(messages, *cols).where(F.col("event_time").isNotNull())
+    d = with_decoded(messages, *cols).where(F.col("event_time").isNotNull() & in_window_range())
     if future_horizon:
         bound = F.col("broker_time") + F.expr(f"INTERVAL {future_horizon}")
         d = d.where(F.col("event_time") <= bound).drop("broker_time")

@@ -35,6 +35,12 @@ def workspace_root(spark: SparkSession) -> str:
             raise WorkspaceNotConfigured(
                 "set spark.checkpoint.dir to a folder every executor can reach"
             )
+        local = spark.sparkContext.master.startswith("local")
+        if not local and (warehouse.startswith("file:") or "://" not in warehouse):
+            raise WorkspaceNotConfigured(
+                "the SQL warehouse is a folder of each machine's own; set "
+                "spark.checkpoint.dir to one that every executor can reach"
+            )
         root = warehouse.rstrip("/") + "/_gustline_workspace"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
