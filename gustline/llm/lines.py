@@ -22,8 +22,6 @@ from gustline.workspace import materialize
 RARITY_GROUPS = 1 << 16
 #: Bits of the filters that tell which texts may hold a line to verify.
 FILTER_BITS = 1 << 22
-#: A shingle that more different lines share is handled by ``_from_crowds``.
-CROWD = 64
 POSTING = np.dtype([("token", "<u8"), ("line", "<i8"), ("size", "<u2"), ("place", "<u2")])
 
 
@@ -83,9 +81,9 @@ def _bits(keys: DataFrame) -> np.ndarray:
     return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
 
 
-def _candidates(postings: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(postings: np.ndarray, similarity: float, crowd: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of lines that share a posted token and pass the filters, and the
-    lines that share one with more than ``CROWD``."""
+    lines that share one with ``crowd`` or more."""
     token = np.sort(postings["token"])
     shared = np.unique(token[1:][token[1:] == token[:-1]])
     at = np.minimum(np.searchsorted(shared, postings["token"]), max(0, len(shared) - 1))
@@ -93,10 +91,10 @@ def _candidates(postings: np.ndarray, similarity: float) -> tuple[np.ndarray, np
     token = postings["token"]
     starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(token)), dtype=bool), token[1:] != token[:-1])))
     sizes = np.diff(np.append(starts, len(token)))
-    crowded = np.repeat(sizes > CROWD, sizes)
-    rows = postings[np.repeat((sizes > 1) & (sizes <= CROWD), sizes)]
+    crowded = np.repeat(sizes > crowd, sizes)
+    rows = postings[np.repeat((sizes > 1) & (sizes <= crowd), sizes)]
     found = [np.empty((0, 2), dtype=np.int64)]
-    for apart in range(1, CROWD):
+    for apart in range(1, crowd):
         a, b = rows[:-apart], rows[apart:]
         same = a["token"] == b["token"]
         if not same.any():
@@ -134,22 +132,31 @@ def _from_crowds(sets: DataFrame, similarity: float) -> DataFrame:
     placed = (tokens.join(shared, "token")
               .withColumn("place", F.row_number().over(rarest) + F.col("size") - F.count("*").over(Window.partitionBy("line"))))
     members = materialize(placed.where(F.col("place") <= F.col("size") - F.ceil(F.lit(similarity) * F.col("size") - F.lit(1e-9)) + 1)
-                          .select("token", "line", "at", "size"))
-    first = materialize(members.groupBy("token").agg(F.min(F.struct("at", "line")).alias("first")))
-    pairs = members.join(first, "token").select(F.col("line").alias("a"), F.col("first.line").alias("b")).where("a != b").distinct()
+                          .select("token", "line", "at", "size", "place"))
+
+    def fits(a: str, b: str) -> Column:
+        """Similar length, and enough tokens from this shared one on."""
+        size, place, other_size, other_place = (F.col(c) for c in (f"{a}size", f"{a}place", f"{b}size", f"{b}place"))
+        return ((F.least(size, other_size) >= F.lit(similarity) * F.greatest(size, other_size) - F.lit(1e-9))
+                & (F.least(size - place, other_size - other_place) + 1 >= F.lit(similarity / (1 + similarity)) * (size + other_size) - F.lit(1e-9)))
+
+    first = materialize(members.groupBy("token").agg(F.min(F.struct("at", "line", "size", "place")).alias("first")))
+    pairs = (members.join(first, "token").where((F.col("line") != F.col("first.line")) & fits("", "first."))
+             .select(F.col("line").alias("a"), F.col("first.line").alias("b")).distinct())
     later = materialize(_verified(materialize(pairs), sets, similarity))
     left = members.join(later, "line", "left_anti").join(first, "token").where(F.col("first.line") != F.col("line"))
-    left = materialize(left.select("token", F.col("line").alias("a"), F.col("at").alias("a_at"), F.col("size").alias("a_size")))
-    others = members.select("token", F.col("line").alias("b"), F.col("at").alias("b_at"), F.col("size").alias("b_size"))
-    alike = F.least("a_size", "b_size") >= F.lit(similarity) * F.greatest("a_size", "b_size") - F.lit(1e-9)
-    rest = left.join(others, "token").where(F.col("b_at") < F.col("a_at")).where(alike).select("a", "b").distinct()
+    left = materialize(left.select("token", *[F.col(c).alias(f"a_{c}") for c in ("line", "at", "size", "place")]))
+    others = members.select("token", *[F.col(c).alias(f"b_{c}") for c in ("line", "at", "size", "place")])
+    rest = (left.join(others, "token").where((F.col("b_at") < F.col("a_at")) & fits("a_", "b_"))
+            .select(F.col("a_line").alias("a"), F.col("b_line").alias("b")).distinct())
     return later.union(_verified(rest, sets, similarity))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, crowd: int = 64, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that repeat an earlier one: ``doc_id`` and ``lines``, their places in
     the text from 0. Lines of fewer than ``width`` words have no shingle and never
-    repeat. Documents need ids, and rows that share an id are told apart by
+    repeat. Of a shingle that more than ``crowd`` different lines share, not all
+    pairs are formed (see ``_from_crowds``); the result is the same. Documents need ids, and rows that share an id are told apart by
     nothing: their lines count as one document's."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id is not null and text is not null")
@@ -210,9 +217,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, id_
             yield flush()
 
     def meet(part: pd.DataFrame) -> pd.DataFrame:
-        pairs, crowd = _candidates(np.frombuffer(b"".join(part["postings"]), dtype=POSTING), similarity)
-        return pd.DataFrame({"a": np.concatenate([pairs[:, 0], crowd]), "b": np.concatenate([pairs[:, 1], crowd]),
-                             "crowd": np.repeat([False, True], [len(pairs), len(crowd)])})
+        pairs, crowded = _candidates(np.frombuffer(b"".join(part["postings"]), dtype=POSTING), similarity, crowd)
+        return pd.DataFrame({"a": np.concatenate([pairs[:, 0], crowded]), "b": np.concatenate([pairs[:, 1], crowded]),
+                             "crowd": np.repeat([False, True], [len(pairs), len(crowded)])})
 
     met = materialize(rows.mapInPandas(post, "bucket int, postings binary").groupBy("bucket").applyInPandas(meet, "a long, b long, crowd boolean"))
     pairs, crowds = met.where("not crowd").select("a", "b").distinct(), met.where("crowd").select(F.col("a").alias("line")).distinct()
@@ -255,13 +262,13 @@ def without_lines(text: Column, places: Column) -> Column:
     return F.when(places.isNull(), text).otherwise(of(text, places))
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5,
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, crowd: int = 64,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, with each line gone from the texts that an
     earlier line is at least ``similarity`` alike, and a last column
     ``removed_lines`` with their places (null: none). Null texts stay null; rows
     without an id stay as they are."""
-    gone = repeated_lines(docs, similarity, width, id_col, text_col).select(F.col("doc_id").alias("_lines_of"), F.col("lines").alias("_lines"))
+    gone = repeated_lines(docs, similarity, width, crowd, id_col, text_col).select(F.col("doc_id").alias("_lines_of"), F.col("lines").alias("_lines"))
     joined = docs.join(gone, docs[id_col] == gone["_lines_of"], "left")
     columns = [without_lines(F.col(c), F.col("_lines")).alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return joined.select(*columns, F.col("_lines").alias("removed_lines"))
