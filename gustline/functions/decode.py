@@ -52,7 +52,7 @@ def _raw_kind_is(text: Column, field: str, pattern: str) -> Column:
 _NUMBER = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity"
 
 
-def _string_field(text: Column, parsed: Column, field: str) -> Column:
+def string_value(text: Column, v: Column, field: str) -> Column:
     """Strings as is and numbers as their JSON text; objects, arrays and
     booleans are the wrong kind.
 
@@ -63,7 +63,6 @@ def _string_field(text: Column, parsed: Column, field: str) -> Column:
     them: the number's text is the last ``"field": <number>`` token in the
     body whose value equals the parsed one.
     """
-    v = parsed[field]
     suspect = v.startswith("{") | v.startswith("[") | v.isin("true", "false")
     wrong = suspect & _raw_kind_is(text, field, r"(\{|\[|true|false)")
     looks_fractional = v.rlike(r'^"?(NaN|-?Infinity|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)"?$')
@@ -93,7 +92,7 @@ def _fixed_fields(text: Column, parsed: Column, schema: T.StructType) -> list[Co
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
-            col = _string_field(text, parsed, f.name)
+            col = string_value(text, parsed[f.name], f.name)
         elif isinstance(f.dataType, T.DoubleType):
             col = _double_field(text, parsed, f.name)
         else:
@@ -114,6 +113,14 @@ def decode_reading(text: Column, schema: T.StructType = schemas.READING) -> Colu
     return F.when(parsed.isNotNull(), F.struct(*_fixed_fields(text, parsed, schema)))
 
 
+def json_texts(text: Column) -> Column:
+    """A JSON object as a map from its names to the values' text; null for
+    anything else. Bare NaN and infinities keep quotes in their text, strings
+    have none."""
+    return F.from_json(text, T.MapType(T.StringType(), T.StringType()),
+                       {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object.
 
@@ -127,8 +134,7 @@ def is_json_object(text: Column) -> Column:
     for name in schemas.READING_FIELDS:
         any_value = any_value | parsed[name].isNotNull()
     clean = parsed[_CORRUPT].isNull()
-    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()),
-                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    as_map = json_texts(text)
     return (
         F.when(text.isNull() | ~text.rlike(r"\S"), F.lit(False))
         .when(any_value | clean, F.lit(True))

@@ -9,7 +9,7 @@ as equal to NaN, which is the row equality these reports need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from gustline import schemas
 from gustline.operators.joins import null_safe_join
@@ -41,26 +41,31 @@ def sink_window_revisions(stats: DataFrame) -> DataFrame:
     )
 
 
-def sink_latest_means(stats: DataFrame) -> DataFrame:
-    """One row per window group: the last revision written.
+def sink_latest_means(log: DataFrame) -> DataFrame:
+    """One row per window group of a sink that records its batches: the means
+    of the newest row.
 
-    Append order is the only notion of "newer" the table has. It is read
-    from the scan's file metadata: later files (by modification time, then
-    path) and, within a file, later rows are newer. The reduction is a
-    ``max`` over that order, aggregated partially on each task.
+    A later batch is newer; the writers' clocks only decide between the rows of
+    one batch. Both means come from one row, since a whole struct is compared,
+    in which null is lowest and NaN highest.
     """
-    order = F.struct(
-        F.col("_metadata.file_modification_time").alias("mtime"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.row_index").alias("row"),
+    newest = F.max(F.struct("batch_id", "written_at", "avg_temp", "avg_wind_speed")).alias("newest")
+    return log.groupBy(*WINDOW_KEY).agg(newest).select(*WINDOW_KEY, "newest.avg_temp", "newest.avg_wind_speed")
+
+
+def sink_revision_order(log: DataFrame) -> DataFrame:
+    """Each window group's revisions, numbered from 1 in the order of their
+    batches; rows that a replayed batch wrote again are one revision."""
+    revisions = log.groupBy(*WINDOW_KEY, "batch_id").agg(
+        F.count(F.lit(1)).alias("n_writes"),
+        F.max(F.struct("written_at", "avg_temp", "avg_wind_speed")).alias("last"),
     )
-    ranked = stats.select(*schemas.STATS_COLUMNS, order.alias("order"))
-    latest = F.max_by(F.struct("avg_temp", "avg_wind_speed"), "order").alias("latest")
-    return ranked.groupBy(*WINDOW_KEY).agg(latest, F.count(F.lit(1)).alias("n_revisions")).select(
-        *WINDOW_KEY,
-        F.col("latest.avg_temp").alias("avg_temp"),
-        F.col("latest.avg_wind_speed").alias("avg_wind_speed"),
-        "n_revisions",
+    order = Window.partitionBy(*WINDOW_KEY).orderBy("batch_id")
+    return revisions.select(
+        *WINDOW_KEY, "batch_id",
+        F.row_number().over(order).cast("long").alias("revision"),
+        F.lead("batch_id").over(order).isNull().alias("newest"),
+        "n_writes", "last.avg_temp", "last.avg_wind_speed",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import sink as K
 from gustline.operators.windows import window_stats_batch
-from gustline.sources.tables import read_messages, read_stats, read_stats_folder
+from gustline.sources.tables import read_messages, read_stats, read_stats_folder, read_table
 
 
 def sink_replay_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,13 @@ def sink_window_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_latest_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sink changelog reduced to the last written revision per window."""
-    return K.sink_latest_means(read_stats(spark, data_dir))
+    """The sink changelog reduced to the newest revision per window."""
+    return K.sink_latest_means(read_table(spark, data_dir, "weather_stats_log"))
+
+
+def sink_revision_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revisions of each window in the order they were written."""
+    return K.sink_revision_order(read_table(spark, data_dir, "weather_stats_log"))
 
 
 def sink_daily_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:

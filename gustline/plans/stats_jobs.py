@@ -89,6 +89,11 @@ def grid_cell_daily_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.grid_cell_daily_means(_m(spark, data_dir), typed_catalog(spark, data_dir))
 
 
+def station_neighbour_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations' daily mean temperatures against those of their neighbours."""
+    return P.station_neighbour_check(_m(spark, data_dir), typed_catalog(spark, data_dir))
+
+
 def silent_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable stations that no reading on the topic names."""
     return P.silent_locations(_m(spark, data_dir), typed_catalog(spark, data_dir))

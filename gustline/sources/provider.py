@@ -81,13 +81,18 @@ def poll_ticks(spark):
     return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
 
-def poll_conditions(spark, requests: DataFrame, transport: Transport,
+def poll_conditions(spark, requests: DataFrame, transport: Transport | None,
                     on_calls: Callable[[DataFrame, int], None], checkpoint: str,
                     interval: str = f"{settings.TICK_SECONDS} seconds",
                     variables: Sequence[str] = settings.VARIABLES,
-                    clock: Callable[[], datetime] | None = None) -> StreamingQuery:
+                    clock: Callable[[], datetime] | None = None,
+                    transport_of: Callable[[int], Transport] | None = None,
+                    last_tick: int | None = None) -> StreamingQuery:
     """Poll the provider for every request on a fixed-rate trigger.
 
+    ``transport_of(tick)`` makes a transport for each tick, in place of the
+    one ``transport`` for all (None). After ``last_tick`` nothing is polled.
+
     Each tick looks up all requests once and hands the recorded calls to
     ``on_calls(calls, tick)``; the calls are checkpointed first because the
     provider only answers with current values and cannot be asked again.
@@ -96,10 +101,11 @@ def poll_conditions(spark, requests: DataFrame, transport: Transport,
 
     def tick_batch(ticker: DataFrame, batch_id: int) -> None:
         row = ticker.agg(F.max("value").alias("tick")).first()
-        if row is None or row.tick is None:
+        if row is None or row.tick is None or (last_tick is not None and row.tick > last_tick):
             return
+        ask = transport_of(int(row.tick)) if transport_of else transport
         calls = fetch_conditions(requests.withColumn("tick", F.lit(row.tick).cast("long")),
-                                 transport, variables, clock).checkpoint(eager=True)
+                                 ask, variables, clock).checkpoint(eager=True)
         on_calls(calls, int(row.tick))
 
     return (

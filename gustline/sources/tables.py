@@ -64,5 +64,6 @@ def read_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stats_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A statistics table written by this library (a Parquet folder)."""
-    return spark.read.schema(schemas.STATS).parquet(path)
+    """A statistics table written by this library (a Parquet folder, in which
+    each micro-batch of a stream has its own)."""
+    return spark.read.schema(schemas.STATS).option("recursiveFileLookup", "true").parquet(path)

@@ -11,12 +11,16 @@ byte-identical because the batch is recomputed from the same recorded calls.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline import schemas
-from gustline.operators.ingest import ingest_readings
-from gustline.sinks.topic import as_kafka_records, KAFKA_WRITER_OPTIONS
+from gustline.operators.catalog import catalog_load, request_batches
+from gustline.operators.ingest import delivery_counts, ingest_readings
+from gustline.sinks.topic import as_kafka_records, KAFKA_WRITER_OPTIONS, publish
+from gustline.sources.provider import poll_conditions
 from gustline.sources.streams import read_table_stream
 from gustline.sources.topic import KafkaTopic
 
@@ -50,3 +54,26 @@ def start_ingest_job(calls: DataFrame, target, checkpoint: str,
     if trigger:
         w = w.trigger(**trigger)
     return w.start()
+
+
+def start_live_producer(spark: SparkSession, catalog: DataFrame, target, checkpoint: str,
+                        transport=None, on_tick: Callable[[DataFrame, DataFrame, int], None] | None = None,
+                        **polling) -> StreamingQuery:
+    """Run the live producer until it is stopped: on every tick, poll all
+    usable locations of ``catalog``, publish a message for each reading to
+    ``target`` (a ``KafkaTopic`` or a topic folder) and hand the readings and
+    the tick's delivery counts to ``on_tick(readings, counts, tick)``.
+
+    Calls that fail or come back incomplete publish nothing and the job goes
+    on. An empty catalog fails the start. ``polling`` passes through to
+    ``poll_conditions``, such as ``interval`` or ``transport_of``.
+    """
+    requests = request_batches(catalog_load(catalog)).checkpoint(eager=True)
+
+    def publish_tick(calls: DataFrame, tick: int) -> None:
+        readings = ingest_readings(calls)
+        publish(readings.select("payload"), target)
+        if on_tick:
+            on_tick(readings, delivery_counts(calls), tick)
+
+    return poll_conditions(spark, requests, transport, publish_tick, checkpoint, **polling)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gustline import settings
 from gustline.functions.decode import with_decoded
 from gustline.operators.windows import as_stats_rows, in_window_range, window_means
-from gustline.sinks.tables import append_stats
+from gustline.sinks.tables import append_stats_batch
 from gustline.sources.topic import read_topic_stream
 
 
@@ -64,26 +64,27 @@ def statistics(messages: DataFrame, duration: str = settings.WINDOW,
     return as_stats_rows(window_means(readings, duration), zone)
 
 
-def batch_writer(write: Callable[[DataFrame], object]) -> Callable[[DataFrame, int], None]:
+def batch_writer(write: Callable[..., object], numbered: bool = False) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: persist the batch for the emptiness check
-    and the write, skip empty batches, and let write errors fail the batch."""
+    and the write, skip empty batches, and let write errors fail the batch.
+    A ``numbered`` writer also gets the batch's number."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if not batch.isEmpty():
-                write(batch)
+                write(*((batch, batch_id) if numbered else (batch,)))
         finally:
             batch.unpersist()
 
     return run
 
 
-def write_batches(stream: DataFrame, write: Callable[[DataFrame], object], checkpoint: str,
+def write_batches(stream: DataFrame, write: Callable[..., object], checkpoint: str,
                   mode: str = "update", trigger: dict | None = None,
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, numbered: bool = False) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write``."""
-    w = stream.writeStream.foreachBatch(batch_writer(write)).outputMode(mode).option(
+    w = stream.writeStream.foreachBatch(batch_writer(write, numbered)).outputMode(mode).option(
         "checkpointLocation", checkpoint
     )
     if trigger:
@@ -104,5 +105,11 @@ def start_statistics_job(spark: SparkSession, source, sink, checkpoint: str,
     as ``gustline.sinks.tables.jdbc_stats_writer(url)``."""
     messages = read_topic_stream(spark, source, **(source_options or {}))
     stats = statistics(messages, duration, delay, zone, skip_redelivered, future_horizon)
-    write = sink if callable(sink) else (lambda b: append_stats(b, sink))
-    return write_batches(stats, write, checkpoint, mode, trigger)
+    if callable(sink):
+        return write_batches(stats, sink, checkpoint, mode, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        append_stats_batch(batch, sink, stream, batch_id)
+
+    return write_batches(stats, write, checkpoint, mode, trigger, numbered=True)

@@ -6,7 +6,7 @@ import tempfile
 from datetime import datetime
 
 from gustline import schemas
-from gustline.operators.sink import sink_latest_means, stats_reconcile
+from gustline.operators.sink import sink_latest_means, sink_revision_order, stats_reconcile
 from gustline.plans.sink_jobs import merge_into_table
 from gustline.sinks.tables import append_stats
 from gustline.sources.tables import read_stats_folder
@@ -55,9 +55,16 @@ def test_reconcile_statuses(spark):
     }
 
 
-def test_latest_means_follow_append_order(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="latest-"), "weather_stats")
-    append_stats(stats(spark, [(W, W2, "A", "P", 1.0, 1.0), (W2, W3, "B", "P", 5.0, 5.0)]), path)
-    append_stats(stats(spark, [(W, W2, "A", "P", 2.0, 2.0)]), path)
-    got = {r.city: (r.avg_temp, r.n_revisions) for r in sink_latest_means(read_stats_folder(spark, path)).collect()}
-    assert got == {"A": (2.0, 2), "B": (5.0, 1)}
+def test_revisions_follow_batches_not_clocks(spark):
+    early, late = W, W3
+    log = spark.createDataFrame([
+        (1, late, W, W2, "A", None, 1.0, 1.0), (1, early, W, W2, "A", None, 9.0, 9.0),
+        (2, early, W, W2, "A", None, NAN, None), (2, early, W, W2, "A", None, 5.0, 7.0),
+        (4, early, W2, W3, "B", "P", None, 5.0),
+    ], "batch_id long, written_at timestamp, window_start timestamp_ntz, window_end timestamp_ntz, city string,"
+       " province string, avg_temp double, avg_wind_speed double")
+    got = {(r.city, r.batch_id): (r.revision, r.newest, r.n_writes, str(r.avg_temp), r.avg_wind_speed)
+           for r in sink_revision_order(log).collect()}
+    assert got == {("A", 1): (1, False, 2, "1.0", 1.0), ("A", 2): (2, True, 2, "nan", None), ("B", 4): (1, True, 1, "None", 5.0)}
+    latest = {r.city: (str(r.avg_temp), r.avg_wind_speed) for r in sink_latest_means(log).collect()}
+    assert latest == {"A": ("nan", None), "B": ("None", 5.0)}

@@ -28,20 +28,21 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_latest_means_are_the_last_rows_written(spark, scale):
+def test_latest_means_are_those_of_the_last_batch(spark, scale):
+    def rank(value):
+        return (0, 0) if value is None else (2, 0) if math.isnan(value) else (1, value)
+
     d = sf_dir(scale)
-    table = pq.read_table(os.path.join(d, "weather_stats.parquet")).to_pylist()
-    last, counts = {}, {}
-    for row in table:
+    newest = {}
+    for row in pq.read_table(os.path.join(d, "weather_stats_log.parquet")).to_pylist():
         key = (row["window_start"], row["window_end"], row["city"], row["province"])
-        last[key] = row
-        counts[key] = counts.get(key, 0) + 1
+        order = (row["batch_id"], row["written_at"], rank(row["avg_temp"]), rank(row["avg_wind_speed"]))
+        newest[key] = max(newest.get(key, (order, row)), (order, row), key=lambda x: x[0])
     got = sink_jobs.sink_latest_means_job(spark, d).collect()
-    assert len(got) == len(last)
+    assert len(got) == len(newest)
     for g in got:
-        want = last[(g.window_start, g.window_end, g.city, g.province)]
+        want = newest[(g.window_start, g.window_end, g.city, g.province)][1]
         assert _same(g.avg_temp, want["avg_temp"]) and _same(g.avg_wind_speed, want["avg_wind_speed"])
-        assert g.n_revisions == counts[(g.window_start, g.window_end, g.city, g.province)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
