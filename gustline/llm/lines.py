@@ -22,7 +22,9 @@ from gustline.workspace import materialize
 RARITY_GROUPS = 1 << 16
 #: Bits of the filters that tell which texts may hold a line to verify.
 FILTER_BITS = 1 << 22
-POSTING = np.dtype([("token", "<u8"), ("line", "<i8"), ("size", "<u2"), ("place", "<u2")])
+#: Postings meet in buckets, chosen by a token's upper half; its lower half tells
+#: tokens of one bucket apart. Tokens mistaken for each other only add a pair to verify.
+POSTING = np.dtype([("token", "<u4"), ("line", "<i8"), ("size", "<u2"), ("place", "<u2")])
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -56,6 +58,15 @@ def shingled(texts: list[str], width: int) -> tuple[np.ndarray, ...]:
             line[:n][inside], tokens[inside])
 
 
+def _slices(batches, chars: int = 4_000_000):
+    """Rows in order, about ``chars`` characters of text at a time (a longer text
+    comes alone), since a text's words take many times its own memory."""
+    for batch in batches:
+        if len(batch):
+            for _, some in batch.groupby(batch["text"].str.len().cumsum() // chars):
+                yield some
+
+
 def _by_rarity(line: np.ndarray, tokens: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, ...]:
     """Different tokens of each line, rarest first: line, token, place in the line, size of the line.
 
@@ -163,7 +174,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, cro
 
     def survey(batches):
         counts = np.zeros(RARITY_GROUPS, dtype=np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             owner, place, hashes, _, tokens = shingled(batch["text"].tolist(), width)
             counts += np.bincount((tokens % np.uint64(RARITY_GROUPS)).astype(np.int64), minlength=RARITY_GROUPS)
             yield pd.DataFrame({"part": [-1], "counts": [None], "line": [hashes], "doc_id": [batch["doc_id"].to_numpy()[owner]], "place": [place]})
@@ -186,17 +197,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, cro
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def post(batches):
-        held, n, seen = [], 0, np.empty(0, dtype=np.int64)
+        held, places, n, seen = [], [], 0, np.empty(0, dtype=np.int64)
 
         def flush():
-            postings = np.concatenate(held)
-            postings = postings[np.argsort(postings["token"])]  # and so by bucket
-            bucket = (postings["token"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+            bucket = np.concatenate(places)
+            order = np.argsort(bucket, kind="stable")
+            postings = np.concatenate(held)[order]
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             full = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
             return pd.DataFrame({"bucket": full, "postings": [postings[cuts[b]:cuts[b + 1]].tobytes() for b in full]})
 
-        for batch in batches:
+        for batch in _slices(batches):
             _, _, hashes, line, tokens = shingled(batch["text"].tolist(), width)
             # Copies of a line need no postings of their own.
             fresh = np.zeros(len(hashes), dtype=bool)
@@ -206,13 +217,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, cro
             line, tokens, place, size = _by_rarity(line[fresh[line]], tokens[fresh[line]], rank.value)
             prefix = place <= size - np.ceil(similarity * size - 1e-9)
             some = np.empty(int(prefix.sum()), dtype=POSTING)
-            some["token"], some["line"] = tokens[prefix], hashes[line[prefix]]
+            tokens = tokens[prefix]
+            some["token"], some["line"] = tokens & np.uint64(0xFFFFFFFF), hashes[line[prefix]]
             some["size"], some["place"] = np.minimum(size[prefix], 65535), np.minimum(place[prefix], 65535)
             held.append(some)
+            # Few buckets fit in 16 bits, which sort much faster.
+            places.append(((tokens >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 1 << 16 else np.uint32))
             n += len(some)
             if n > 1_000_000:
                 yield flush()
-                held, n, seen = [], 0, seen[:0]
+                held, places, n, seen = [], [], 0, seen[:0]
         if held:
             yield flush()
 
@@ -228,7 +242,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, cro
     lines_on = spark.sparkContext.broadcast(_bits(wanted.select("line")))
 
     def collect_sets(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             batch = batch[docs_on.value[batch["doc_id"].to_numpy() % FILTER_BITS]]
             _, _, hashes, line, tokens = shingled(batch["text"].tolist(), width)
             keep = lines_on.value[hashes % FILTER_BITS]
