@@ -12,7 +12,7 @@ import pytest
 
 from gustline import schemas
 from gustline.operators.catalog import catalog_load
-from gustline.sinks.tables import append_stats
+from gustline.sinks.tables import append_stats, append_stats_batch
 from gustline.sources.catalog_json import EmptyCatalog, read_catalog_json
 from gustline.sources.provider import fetch_conditions
 from gustline.sources.tables import read_stats_folder
@@ -114,3 +114,14 @@ def test_spread_only_splits_under_split_scans(spark):
     assert spread(few).rdd.getNumPartitions() == cores
     assert spread(many).rdd.getNumPartitions() == cores * 2
     assert sorted(r.id for r in spread(few).collect()) == list(range(100))
+
+
+def test_a_batch_written_again_lands_once(spark):
+    sink = os.path.join(tempfile.mkdtemp(), "weather_stats")
+    rows = spark.sql("select timestamp_ntz'2025-06-02 00:00:00' window_start, timestamp_ntz'2025-06-02 00:00:15' window_end,"
+                     " 'A' city, 'P' province, 1.0d avg_temp, 2.0d avg_wind_speed")
+    append_stats(rows, sink)
+    for stream, batch in (("one", 0), ("one", 1), ("one", 1), ("other", 1)):
+        assert append_stats_batch(rows, sink, stream, batch)
+    assert not append_stats_batch(rows.limit(0), sink, "one", 2)
+    assert read_stats_folder(spark, sink).count() == 4
