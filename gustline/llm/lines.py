@@ -5,7 +5,8 @@ how rare they are in the corpus. Two lines can only reach the wanted Jaccard
 similarity if they share one of their rarest shingles (prefix filter), if that
 one stands early enough in both (positional filter) and if the lines are of
 similar length; pairs that pass are verified on the whole sets. A line goes if
-an earlier one, by document id and place, is similar enough.
+an earlier one, by document id and place, is similar enough. Lines too short for
+a shingle go if an earlier one has the same words.
 """
 
 from __future__ import annotations
@@ -33,14 +34,15 @@ def _mix(h: np.ndarray) -> np.ndarray:
 
 
 def shingled(texts: list[str], width: int) -> tuple[np.ndarray, ...]:
-    """Lines of at least ``width`` words: the text and place of each, its hash, and
-    for all their shingles together the line's number and the shingle's hash."""
+    """Lines that are not blank: the text and place of each, its hash, and for all
+    their shingles together the line's number and the shingle's hash. Lines of
+    fewer than ``width`` words have no shingle."""
     owner, place, counts, hashes, words = [], [], [], [], []
     digest = xxhash.xxh64_intdigest
     for i, text in enumerate(texts):
         for j, line in enumerate(text.split("\n")):
             own = line.split()
-            if len(own) >= width:
+            if own:
                 owner.append(i)
                 place.append(j)
                 counts.append(len(own))
@@ -165,10 +167,11 @@ def _from_crowds(sets: DataFrame, similarity: float) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, crowd: int = 64, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that repeat an earlier one: ``doc_id`` and ``lines``, their places in
-    the text from 0. Lines of fewer than ``width`` words have no shingle and never
-    repeat. Of a shingle that more than ``crowd`` different lines share, not all
-    pairs are formed (see ``_from_crowds``); the result is the same. Documents need ids, and rows that share an id are told apart by
-    nothing: their lines count as one document's."""
+    the text from 0. Lines of fewer than ``width`` words have no shingle and repeat
+    only lines of the same words; blank lines never repeat. Of a shingle that more
+    than ``crowd`` different lines share, not all pairs are formed (see
+    ``_from_crowds``); the result is the same. Documents need ids, and rows that
+    share an id are told apart by nothing: their lines count as one document's."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id is not null and text is not null")
 
@@ -249,6 +252,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5, cro
             keep[np.setdiff1d(np.arange(len(hashes)), np.unique(hashes, return_index=True)[1])] = False
             line, tokens, _, _ = _by_rarity(line[keep[line]], tokens[keep[line]], rank.value)
             keep = np.flatnonzero(keep)
+            if not len(keep):
+                continue
             starts, ends = np.searchsorted(line, keep), np.searchsorted(line, keep, side="right")
             yield pd.DataFrame({"line": hashes[keep], "tokens": [tokens[a:b].view(np.int64) for a, b in zip(starts, ends)]})
 
