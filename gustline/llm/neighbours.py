@@ -11,8 +11,6 @@ and a query searches them all. Bands of few vectors are compared as a whole.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -118,9 +116,17 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
 
 def _length_step(vector: Column) -> Column:
     """The length of a vector, not zero, in whole steps of ``LENGTH_STEP``."""
-    largest = F.array_max(F.transform(vector, F.abs))
-    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
-    return F.round((F.log(largest) + F.log(squares) / 2) / math.log(LENGTH_STEP)).cast("int")
+
+    @F.pandas_udf("int")
+    def of(rows: pd.Series) -> pd.Series:
+        if not len(rows):
+            return pd.Series([], dtype="int32")
+        x = np.stack(rows.to_numpy())
+        largest = np.abs(x).max(axis=1)
+        length = np.log(largest) + np.log(np.linalg.norm(x / largest[:, None], axis=1))
+        return pd.Series(np.round(length / np.log(LENGTH_STEP)).astype("int32"))
+
+    return of(vector)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 20, ranges: int = 50, sample: int = 10_000,
@@ -133,7 +139,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 2
     part; an id that repeats counts once in a result. The curves are fitted to
     ``sample`` vectors chosen by hash, and every vector is indexed. A larger part
     of the table is compared with more ``curves`` or fewer ``ranges``. Bands of up
-    to ``k`` vectors a range are compared with every query. No task
+    to ``k`` vectors a range are compared with every query, and a query that finds
+    fewer than ``k`` neighbours is compared with all vectors. No task
     gets more than ``chunk`` vectors and as many queries, or about that.
     """
     spark = vectors.sparkSession
@@ -222,4 +229,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 2
     if len(large) < len(lowest):
         few = members.where(~in_large)
         pairs = pairs.union(compared(everywhere(few), everywhere(asked), blocks(n - int(sizes[large].sum()), chunk), blocks(queries_n, chunk)))
-    return ranked(pairs)
+    found = materialize(ranked(pairs))
+    short = materialize(asked.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("id")), "id", "left_anti"))
+    short_n = short.count()
+    if not short_n:
+        return found
+    rest = ranked(compared(everywhere(members), everywhere(short), blocks(n, chunk), blocks(short_n, chunk)))
+    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").union(rest)
