@@ -183,30 +183,39 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, chains: int = 20_
         return model
     with_toxic, others = [], []
     for d, k in zip(docs, kinds):
-        for s in range(0, len(d) - CHAIN // 4, CHAIN // 4):
+        for s in range(0, len(d), CHAIN // 4):
             words = d[s:s + CHAIN // 4]
             tags = [k and w in marked for w in words]
             (with_toxic if any(tags) else others).append((words, tags))
     chosen = with_toxic + others[::max(1, len(others) // chains)]
     vocabulary: dict[str, int] = {}
-    ids = np.array([[vocabulary.setdefault(w, len(vocabulary)) for w in words] for words, _ in chosen])
-    tags = np.array([t for _, t in chosen], dtype=float)
+    groups = []
+    for size in sorted({len(words) for words, _ in chosen}):  # the last chain of a text is often shorter
+        own = [c for c in chosen if len(c[0]) == size]
+        groups.append((np.array([[vocabulary.setdefault(w, len(vocabulary)) for w in words] for words, _ in own]),
+                       np.array([t for _, t in own], dtype=float)))
     slots = [_slots(w) for w in vocabulary]
     of_word, flat = np.repeat(np.arange(len(slots)), [len(s) for s in slots]), np.array([x for s in slots for x in s])
     # Adagrad on the gradient of the log-likelihood: observed less expected.
     seen_w, seen_t = np.full(BUCKETS, 1e-8), np.full((2, 2), 1e-8)
     w, t = model.weights, model.transitions
-    pairs = np.array([[((1 - tags[:, :-1]) * (1 - tags[:, 1:])).sum(), ((1 - tags[:, :-1]) * tags[:, 1:]).sum()],
-                      [(tags[:, :-1] * (1 - tags[:, 1:])).sum(), (tags[:, :-1] * tags[:, 1:]).sum()]])
+
+    def followed(p: np.ndarray) -> np.ndarray:
+        """How often each tag follows each."""
+        a, b = p[:, :-1], p[:, 1:]
+        return np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
+
+    pairs = sum(followed(tags) for _, tags in groups)
     for _ in range(steps):
-        evidence = np.bincount(of_word, w[flat], len(slots))[ids]
-        p = marginals(evidence, t)
-        by_word = np.bincount(ids.ravel(), (tags - p).ravel(), len(slots))
-        gradient = np.bincount(flat, by_word[of_word], BUCKETS) - decay * len(ids) * w
+        evidence = np.bincount(of_word, w[flat], len(slots))
+        by_word, expected = np.zeros(len(slots)), np.zeros((2, 2))
+        for ids, tags in groups:
+            p = marginals(evidence[ids], t)
+            by_word += np.bincount(ids.ravel(), (tags - p).ravel(), len(slots))
+            expected += followed(p)
+        gradient = np.bincount(flat, by_word[of_word], BUCKETS) - decay * len(chosen) * w
         seen_w += gradient ** 2
         w += 0.5 * gradient / np.sqrt(seen_w)
-        expected = np.array([[((1 - p[:, :-1]) * (1 - p[:, 1:])).sum(), ((1 - p[:, :-1]) * p[:, 1:]).sum()],
-                             [(p[:, :-1] * (1 - p[:, 1:])).sum(), (p[:, :-1] * p[:, 1:]).sum()]])
         gradient = pairs - expected
         seen_t += gradient ** 2
         t += 0.1 * gradient / np.sqrt(seen_t)
