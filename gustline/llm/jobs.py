@@ -1,7 +1,7 @@
 """The corpus operations applied to a folder of tables.
 
 Each job takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``. Vocabulary files are looked up in
+``labels.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``. Vocabulary files are looked up in
 the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gustline.llm import bpe, fingerprints, lines, neighbours, packing, quality, secret_scan, sharding, simhash, toxicity
+from gustline.llm import (alignment, bpe, contamination, fingerprints, lines, neighbours, packing, quality, resampling, secret_scan,
+                          sharding, simhash, toxicity)
 from gustline.sources.tables import read_table
 from gustline.workspace import materialize
 
@@ -102,3 +103,19 @@ def document_fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the secrets in all documents."""
     return secret_scan.scan_documents(read_table(spark, data_dir, "documents")).drop("found")
+
+
+def resampled_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, preferring those that resemble the benchmark."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=5)
+
+
+def contaminated_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the benchmark's passages in all documents."""
+    return contamination.contaminated_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align all documents' tokens by two vocabularies."""
+    docs = read_table(spark, data_dir, "documents")
+    return alignment.align_documents(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
