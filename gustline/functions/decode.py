@@ -28,43 +28,49 @@ def payload_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(payload), payload.cast("string"))
 
 
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+
 def _parse(text: Column, schema: T.StructType) -> Column:
     with_corrupt = T.StructType(
         list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())]
     )
-    return F.from_json(
-        text,
-        with_corrupt,
-        {
-            "mode": "PERMISSIVE",
-            "allowNonNumericNumbers": "true",
-            "allowSingleQuotes": "false",
-            "columnNameOfCorruptRecord": _CORRUPT,
-        },
-    )
+    return F.from_json(text, with_corrupt, _JSON_OPTIONS | {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def json_values(text: Column) -> Column:
+    """A JSON object as a map from its own names to values that know their kind."""
+    return F.from_json(text, T.MapType(T.StringType(), T.VariantType()), _JSON_OPTIONS)
 
 
-def _raw_kind_is(text: Column, field: str, pattern: str) -> Column:
-    """True when the JSON text holds ``"field": <pattern>``."""
-    return text.rlike(r'"' + field + r'"\s*:\s*' + pattern)
+def _is_string(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
+def _own_value(text: Column, field: str) -> Column:
+    """The object's own ``field``, whatever nested objects hold under that name.
+
+    This parses the object again, so use it only where the parsed value leaves
+    the kind open.
+    """
+    return F.from_json(text, T.StructType([T.StructField(field, T.VariantType())]), _JSON_OPTIONS)[field]
 
 
 _NUMBER = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity"
 
 
-def string_value(text: Column, v: Column, field: str) -> Column:
+def string_value(text: Column, v: Column, field: str, own: Column) -> Column:
     """Strings as is and numbers as their JSON text; objects, arrays and
     booleans are the wrong kind.
 
     Spark renders objects, arrays and booleans in a string field as their
     JSON text, and fractional numbers through a double (``10000000.0``
-    becomes ``1.0E7``; integers keep their text). Both cases are rare, so
-    they are settled against the raw body only for values that look like
-    them: the number's text is the last ``"field": <number>`` token in the
-    body whose value equals the parsed one.
+    becomes ``1.0E7``; integers keep their text). Values that look like either
+    are rare; only for them is the kind of the field's ``own`` value looked up. A number's
+    text is then the last number in the body under a name that matches ``field`` and with
+    the parsed value.
     """
     suspect = v.startswith("{") | v.startswith("[") | v.isin("true", "false")
-    wrong = suspect & _raw_kind_is(text, field, r"(\{|\[|true|false)")
     looks_fractional = v.rlike(r'^"?(NaN|-?Infinity|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)"?$')
     value = F.regexp_replace(v, '"', "").try_cast("double")
     tokens = F.regexp_extract_all(text, F.lit(r'"' + field + r'"\s*:\s*(' + _NUMBER + r')\s*[,}\]]'), F.lit(1))
@@ -72,27 +78,25 @@ def string_value(text: Column, v: Column, field: str) -> Column:
     # Each costly expression appears once, inside its branch, so it runs
     # only for the rows that reach that branch.
     return (
-        F.when(wrong, F.lit(None).cast("string"))
+        F.when(~(suspect | looks_fractional), v)
+        .when(_is_string(own), v)
         .when(looks_fractional, F.coalesce(raw_number, v))
-        .otherwise(v)
     )
 
 
 def _double_field(text: Column, parsed: Column, field: str) -> Column:
     """JSON numbers as doubles. Spark also accepts the strings "NaN" and
-    "Infinity" for doubles; a string is the wrong kind, so non-finite values
-    are checked against the raw body."""
+    "Infinity" for doubles; a string is the wrong kind."""
     v = parsed[field]
     nonfinite = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
-    quoted = nonfinite & _raw_kind_is(text, field, '"')
-    return F.when(quoted, F.lit(None).cast("double")).otherwise(v)
+    return F.when(~nonfinite, v).when(~_is_string(_own_value(text, field)), v)
 
 
 def _fixed_fields(text: Column, parsed: Column, schema: T.StructType) -> list[Column]:
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
-            col = string_value(text, parsed[f.name], f.name)
+            col = string_value(text, parsed[f.name], f.name, _own_value(text, f.name))
         elif isinstance(f.dataType, T.DoubleType):
             col = _double_field(text, parsed, f.name)
         else:
@@ -117,8 +121,7 @@ def json_texts(text: Column) -> Column:
     """A JSON object as a map from its names to the values' text; null for
     anything else. Bare NaN and infinities keep quotes in their text, strings
     have none."""
-    return F.from_json(text, T.MapType(T.StringType(), T.StringType()),
-                       {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    return F.from_json(text, T.MapType(T.StringType(), T.StringType()), _JSON_OPTIONS)
 
 
 def is_json_object(text: Column) -> Column:

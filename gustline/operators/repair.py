@@ -7,18 +7,18 @@ from pyspark.sql import types as T
 
 from gustline import schemas
 from gustline.functions.coordinates import parse_number
-from gustline.functions.decode import event_time, json_texts, payload_text, string_value, with_decoded
+from gustline.functions.decode import event_time, json_texts, json_values, payload_text, string_value, with_decoded
 
 # Epoch milliseconds, taken for seconds, lie in this range.
 MILLISECONDS = (1e11, 1e14)
 
 
-def _text_of(name: str) -> Column:
-    """The text under a field's exact name or, without that, under the only
+def _under(name: str, values: Column) -> Column:
+    """What stands under a field's exact name or, without that, under the only
     name that equals it but for ASCII case."""
     names = F.array_distinct(F.filter(F.map_keys("texts"), lambda k: F.lower(k) == name))
-    other = F.when(F.size(names) == 1, F.try_element_at("texts", F.get(names, 0)))
-    return F.when(F.map_contains_key("texts", name), F.try_element_at("texts", F.lit(name))).otherwise(other)
+    only = F.when(F.size(names) == 1, F.get(names, 0))
+    return F.try_element_at(values, F.when(F.map_contains_key("texts", name), F.lit(name)).otherwise(only))
 
 
 def _number(text: Column) -> Column:
@@ -28,9 +28,9 @@ def _number(text: Column) -> Column:
 
 
 def _repaired(field: T.StructField) -> Column:
-    text = _text_of(field.name)
+    text = _under(field.name, F.col("texts"))
     if isinstance(field.dataType, T.StringType):
-        return string_value(F.col("body"), text, f"(?i:{field.name})")
+        return string_value(F.col("body"), text, f"(?i:{field.name})", _under(field.name, json_values(F.col("body"))))
     number = _number(text)
     if isinstance(field.dataType, T.IntegerType):
         whole = F.when(~F.isnan(number), number)

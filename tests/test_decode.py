@@ -43,6 +43,11 @@ CASES = [
     ("NaN time", body(timestamp="NaN").encode(), dict(timestamp="nan", event_us=None)),
     ("huge time", body(timestamp="1e30").encode(), dict(timestamp=1e30, event_us=None)),
     ("milliseconds", body(timestamp="1704067200000").encode(), dict(event_us=1704067200000 * 1_000_000)),
+    ("text like a boolean, nested boolean", body(city='"true"', humidity='80, "meta": {"city": true}').encode(), dict(city="true", humidity=80)),
+    ("text like a number, nested number", body(city='"1.50", "meta": {"city": 1.5}').encode(), dict(city="1.50")),
+    ("bare NaN, nested text", body(temperature='NaN, "old": {"temperature": "x"}').encode(), dict(temperature="nan")),
+    ("object, nested text", body(city='{"city": "x"}').encode(), dict(city=None)),
+    ("number with its zeros", body(city="10000000.0").encode(), dict(city="10000000.0")),
     ("null wind", body(wind_speed="null").encode(), dict(wind_speed=None, temperature=21.5)),
 ]
 
