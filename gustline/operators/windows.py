@@ -71,6 +71,18 @@ def window_means(readings: DataFrame, duration: str = settings.WINDOW,
     return readings.groupBy(w.alias("window"), *keys).agg(*(aggs or mean_temp_wind()))
 
 
+def distinct_window_means(readings: DataFrame, duration: str = settings.WINDOW, keys=KEYS) -> DataFrame:
+    """``window_means`` of readings of which those with the same ``payload`` count once.
+
+    Copies meet first, grouped by window and payload, so a place with many
+    readings is spread over many groups. In a stream both aggregations run in
+    append mode, and what they remember of a window goes when the watermark closes it.
+    """
+    measures = ("temperature", "wind_speed")
+    once = readings.groupBy(F.window("event_time", duration).alias("window"), *keys, "payload").agg(*[F.first(m).alias(m) for m in measures])
+    return window_means(once.select(F.window_time("window").alias("event_time"), *keys, *measures), duration, keys=keys)
+
+
 def as_stats_rows(agg: DataFrame, zone: str = settings.LOCAL_ZONE, keys=KEYS,
                   measures=("avg_temp", "avg_wind_speed")) -> DataFrame:
     """Unnest the window bounds as wall clock in ``zone`` and fix the column

@@ -108,6 +108,5 @@ def end_to_end_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic_dir = f"{run}/topic/{settings.TOPIC}"
     run_producer(_calls(spark, data_dir), topic_dir, f"{run}/delivery_counts")
     stats_path = f"{run}/{settings.STATS_TABLE}"
-    if not append_stats(window_stats_batch(read_topic(spark, topic_dir)), stats_path):
-        return spark.createDataFrame([], schemas.STATS)
+    append_stats(window_stats_batch(read_topic(spark, topic_dir)), stats_path)
     return read_stats_folder(spark, stats_path)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import sink as K
 from gustline.operators.windows import window_stats_batch
+from gustline.sinks.tables import append_stats
 from gustline.sources.tables import read_messages, read_stats, read_stats_folder, read_table
+from gustline.workspace import materialize
 
 
 def sink_replay_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def merge_into_table(spark: SparkSession, path: str, fresh: DataFrame, out_path:
     """Upsert ``fresh`` window means into the statistics table at ``path``,
     writing the merged table as a new table at ``out_path`` (the input table
     is left as it is), and return the merged table."""
-    K.merge_final(read_stats_folder(spark, path), fresh).write.parquet(out_path)
+    append_stats(K.merge_final(read_stats_folder(spark, path), materialize(fresh)), out_path)
     return read_stats_folder(spark, out_path)
 
 

@@ -6,23 +6,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline import schemas
 from gustline.sinks.tables import append_stats
 from gustline.sources.tables import read_messages, read_stats_folder
 from gustline.streaming.changelog import StreamReplay, watermark_delay_tradeoff
 from gustline.workspace import run_folder
 
 
-def _sink_rows(spark: SparkSession, rows: DataFrame, job: str, existing: DataFrame | None = None) -> DataFrame:
-    """Append ``rows`` (after ``existing``, if given) to a fresh statistics
-    table for this run and return the table as it then stands."""
+def _sink_rows(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """Append ``rows`` to a fresh statistics table for this run and return the table."""
     path = f"{run_folder(spark, job)}/weather_stats"
-    wrote = False
-    if existing is not None:
-        wrote = append_stats(existing, path) or wrote
-    wrote = append_stats(rows, path) or wrote
-    if not wrote:
-        return spark.createDataFrame([], schemas.STATS)
+    append_stats(rows, path)
     return read_stats_folder(spark, path)
 
 

@@ -77,3 +77,8 @@ STATS = T.StructType(
 )
 
 STATS_COLUMNS = [f.name for f in STATS.fields]
+
+# The same rows with the micro-batch that wrote each, and when.
+STATS_LOG = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("written_at", T.TimestampType()), *STATS.fields]
+)

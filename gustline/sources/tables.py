@@ -8,7 +8,9 @@ select what they need and filter early rather than pre-projecting here.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from gustline import schemas
 
@@ -63,7 +65,22 @@ def read_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _or_empty(read, schema: T.StructType, spark: SparkSession) -> DataFrame:
+    """The table, or no rows where nothing was written yet."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_stats_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A statistics table written by this library (a Parquet folder, in which
-    each micro-batch of a stream has its own)."""
-    return spark.read.schema(schemas.STATS).option("recursiveFileLookup", "true").parquet(path)
+    """A statistics table written by this library, in the six-column layout."""
+    return _or_empty(lambda: spark.read.schema(schemas.STATS).option("recursiveFileLookup", "true").parquet(path), schemas.STATS, spark)
+
+
+def read_stats_log(spark: SparkSession, path: str) -> DataFrame:
+    """A statistics table written by one stream, with each row's batch and time of writing."""
+    columns = [f.name for f in schemas.STATS_LOG.fields]
+    return _or_empty(lambda: spark.read.schema(schemas.STATS_LOG).parquet(path).select(*columns), schemas.STATS_LOG, spark)

@@ -21,13 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline import settings
 from gustline.functions.decode import with_decoded
-from gustline.operators.windows import as_stats_rows, in_window_range, window_means
+from gustline.operators.windows import as_stats_rows, distinct_window_means, in_window_range, window_means
 from gustline.sinks.tables import append_stats_batch
 from gustline.sources.topic import read_topic_stream
 
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def decoded_stream(messages: DataFrame, delay: str = settings.WATERMARK,
-                   skip_redelivered: bool = False, future_horizon: str | None = None) -> DataFrame:
+                   skip_redelivered: bool = False, future_horizon: str | None = None,
+                   keep_payload: bool = False) -> DataFrame:
     """Timed readings of a message stream under an event-time watermark.
 
     With ``skip_redelivered``, a payload seen before is dropped by Spark's
@@ -35,15 +39,15 @@ def decoded_stream(messages: DataFrame, delay: str = settings.WATERMARK,
     the watermark has passed it. That operator also drops rows behind the
     watermark by their event time, so a first delivery that is behind the
     watermark while its window is still open is dropped here, although the
-    window statistics alone would still count it; ``StreamReplay`` with
-    ``skip_redelivered=True`` gives the exact changelog.
+    window statistics alone would still count it. ``closed_statistics`` has no
+    such gap.
 
     With ``future_horizon`` (for example ``"1 hour"``), readings stamped more
     than that ahead of their arrival are skipped before the watermark, so a
     clock error (epoch milliseconds read as seconds) cannot push the
     watermark years ahead and make every later reading late.
     """
-    cols = ["payload"] if skip_redelivered else []
+    cols = ["payload"] if skip_redelivered or keep_payload else []
     if future_horizon:
         cols.append("broker_time")
     d = with_decoded(messages, *cols).where(F.col("event_time").isNotNull() & in_window_range())
@@ -52,8 +56,8 @@ def decoded_stream(messages: DataFrame, delay: str = settings.WATERMARK,
         d = d.where(F.col("event_time") <= bound).drop("broker_time")
     d = d.withWatermark("event_time", delay)
     if skip_redelivered:
-        d = d.dropDuplicatesWithinWatermark(["payload"]).drop("payload")
-    return d
+        d = d.dropDuplicatesWithinWatermark(["payload"])
+    return d if keep_payload else d.drop("payload")
 
 
 def statistics(messages: DataFrame, duration: str = settings.WINDOW,
@@ -64,6 +68,19 @@ def statistics(messages: DataFrame, duration: str = settings.WINDOW,
     return as_stats_rows(window_means(readings, duration), zone)
 
 
+def closed_statistics(messages: DataFrame, duration: str = settings.WINDOW,
+                      delay: str = settings.WATERMARK, zone: str = settings.LOCAL_ZONE,
+                      future_horizon: str | None = None) -> DataFrame:
+    """Streaming window means that count equal payloads once, for append mode.
+
+    A first delivery counts as long as its window is open, and copies are
+    recognised however far apart they arrive: once the window is closed, they
+    are late.
+    """
+    readings = decoded_stream(messages, delay, future_horizon=future_horizon, keep_payload=True)
+    return as_stats_rows(distinct_window_means(readings, duration), zone)
+
+
 def batch_writer(write: Callable[..., object], numbered: bool = False) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: persist the batch for the emptiness check
     and the write, skip empty batches, and let write errors fail the batch.
@@ -82,8 +99,15 @@ def batch_writer(write: Callable[..., object], numbered: bool = False) -> Callab
 
 def write_batches(stream: DataFrame, write: Callable[..., object], checkpoint: str,
                   mode: str = "update", trigger: dict | None = None,
-                  name: str | None = None, numbered: bool = False) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``write``."""
+                  name: str | None = None, numbered: bool = False, idle_batches: bool = True,
+                  partitions: int | None = None) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``write``.
+
+    Once it has caught up, Spark runs a batch without data if that closes
+    windows. Without ``idle_batches`` they stay open until more data comes, so stopping a
+    query that has caught up changes nothing for the readings that follow.
+    ``partitions`` is the number of parts its state has from its first start on.
+    """
     w = stream.writeStream.foreachBatch(batch_writer(write, numbered)).outputMode(mode).option(
         "checkpointLocation", checkpoint
     )
@@ -91,7 +115,17 @@ def write_batches(stream: DataFrame, write: Callable[..., object], checkpoint: s
         w = w.trigger(**trigger)
     if name:
         w = w.queryName(name)
-    return w.start()
+    # A query keeps the settings it was started with.
+    settings_now = {_IDLE_BATCHES: str(idle_batches).lower()} | ({_PARTITIONS: str(partitions)} if partitions else {})
+    conf = stream.sparkSession.conf
+    before = {name: conf.get(name) for name in settings_now}
+    try:
+        for name, value in settings_now.items():
+            conf.set(name, value)
+        return w.start()
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def start_statistics_job(spark: SparkSession, source, sink, checkpoint: str,
@@ -99,17 +133,27 @@ def start_statistics_job(spark: SparkSession, source, sink, checkpoint: str,
                          duration: str = settings.WINDOW, delay: str = settings.WATERMARK,
                          zone: str = settings.LOCAL_ZONE, skip_redelivered: bool = False,
                          source_options: dict | None = None,
-                         future_horizon: str | None = None) -> StreamingQuery:
+                         future_horizon: str | None = None, **writing) -> StreamingQuery:
     """Run the statistics job from ``source`` (a ``KafkaTopic`` or topic
     folder) into ``sink``: a statistics table folder, or a batch writer such
-    as ``gustline.sinks.tables.jdbc_stats_writer(url)``."""
+    as ``gustline.sinks.tables.jdbc_stats_writer(url)``. In append mode with
+    ``skip_redelivered``, rows are those of ``closed_statistics``. ``writing`` passes
+    through to ``write_batches``."""
     messages = read_topic_stream(spark, source, **(source_options or {}))
-    stats = statistics(messages, duration, delay, zone, skip_redelivered, future_horizon)
-    if callable(sink):
-        return write_batches(stats, sink, checkpoint, mode, trigger)
+    if skip_redelivered and mode == "append":
+        stats = closed_statistics(messages, duration, delay, zone, future_horizon)
+    else:
+        stats = statistics(messages, duration, delay, zone, skip_redelivered, future_horizon)
+    if not callable(sink):
+        sink, writing = stats_table_writer(sink), writing | {"numbered": True}
+    return write_batches(stats, sink, checkpoint, mode, trigger, **writing)
+
+
+def stats_table_writer(path: str) -> Callable[[DataFrame, int], bool]:
+    """A numbered writer that lands each batch once in the statistics table at ``path``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        append_stats_batch(batch, sink, stream, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> bool:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        return append_stats_batch(batch, path, stream, batch_id)
 
-    return write_batches(stats, write, checkpoint, mode, trigger, numbered=True)
+    return write
