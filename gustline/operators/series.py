@@ -19,6 +19,7 @@ from gustline.operators.messages import timed_readings
 from gustline.workspace import materialize
 
 KEYS = ["city", "province"]
+_FAR = "decimal(20,0)"
 
 
 def plausible_readings(messages: DataFrame, horizon: str = settings.FUTURE_HORIZON,
@@ -62,7 +63,8 @@ def city_silence_gaps(messages: DataFrame, bucket_seconds: int = 60) -> DataFram
     outer = bounds.select(
         *KEYS,
         F.lag("hi").over(across).alias("start"),
-        (F.col("lo") - F.lag("hi").over(across)).alias("gap"),
+        # Two times can lie further apart than a long holds.
+        (F.col("lo").cast(_FAR) - F.lag("hi").over(across)).alias("gap"),
     ).where(F.col("gap").isNotNull())
 
     gaps = inner.unionByName(outer)
@@ -72,7 +74,7 @@ def city_silence_gaps(messages: DataFrame, bucket_seconds: int = 60) -> DataFram
     return out.select(
         *KEYS,
         "n_readings",
-        (F.col("b.gap") / F.lit(1_000_000.0)).alias("max_gap_s"),
+        (F.col("b.gap").cast("double") / F.lit(1_000_000.0)).alias("max_gap_s"),
         F.timestamp_micros(-F.col("b.neg_start")).alias("gap_start"),
     )
 
@@ -99,15 +101,18 @@ def city_last_seen(messages: DataFrame) -> DataFrame:
     )
 
 
-def hourly_gap_fill(messages: DataFrame, zone: str = settings.LOCAL_ZONE) -> DataFrame:
+def hourly_gap_fill(messages: DataFrame, zone: str = settings.LOCAL_ZONE,
+                    oldest: str = settings.OLDEST_IN_SERIES) -> DataFrame:
     """A continuous hourly series per (city, province) from its first to its
     last hour with readings; hours without readings carry the latest earlier
     hour's means forward and are flagged ``filled``.
 
     The series is built from the hourly aggregate (one row per place and
-    hour), so its size is bounded by places times hours in the span.
+    hour), so its size is bounded by places times hours in the span. Readings from
+    more than ``oldest`` before they arrived are left out: a single one from
+    an impossible date would fill billions of hours.
     """
-    r = plausible_readings(messages)
+    r = plausible_readings(messages).where(F.col("event_time") >= F.col("broker_time") - F.expr(f"INTERVAL {oldest}"))
     hourly = materialize(r.groupBy(*KEYS, utc_hour(F.col("event_time")).alias("hour")).agg(
         F.avg("temperature").alias("avg_temp"), F.avg("wind_speed").alias("avg_wind_speed")
     ))

@@ -22,11 +22,12 @@ from gustline.operators.messages import timed_readings
 KEYS = ("city", "province")
 
 
-def in_window_range() -> Column:
+def in_window_range(seconds: Column | None = None) -> Column:
     """Whether a reading's event time leaves room for a window or a local day
     around it; within two days of the ends of the timestamp range their bounds
-    would overflow and fail the whole job."""
-    return F.abs(F.col("timestamp")) < F.lit(MAX_EPOCH_SECONDS - 2 * 86_400)
+    would overflow and fail the whole job. ``seconds`` is the event time as epoch
+    seconds, ``timestamp`` if not given."""
+    return F.abs(F.col("timestamp") if seconds is None else seconds) < F.lit(MAX_EPOCH_SECONDS - 2 * 86_400)
 
 
 def window_readings(messages: DataFrame) -> DataFrame:

@@ -38,3 +38,6 @@ MEASURE_SCALE = 2
 # Readings whose event time lies more than this far ahead of their arrival
 # are treated as clock errors by the operational reports.
 FUTURE_HORIZON = "1 hour"
+
+# How long before its arrival a reading may start a gap-free hourly series.
+OLDEST_IN_SERIES = "200 YEARS"

@@ -9,6 +9,8 @@ from gustline import schemas
 from gustline.functions.decode import is_json_object, with_decoded
 from gustline.functions.encode import encode_reading
 from gustline.operators.models import nowcast_features
+from gustline.operators.placement import grid_cell_daily_means, station_neighbour_check
+from gustline.operators.series import city_silence_gaps, hourly_gap_fill
 from gustline.operators.sink import stats_reconcile
 from gustline.operators.windows import daily_province_means, window_stats_batch
 from gustline.plans.topic_jobs import land_readings
@@ -72,3 +74,15 @@ def test_landing_a_smaller_input_drops_its_missing_days(spark, tmp_path):
     land_readings(_messages(spark, days), path, whole=True)
     land_readings(_messages(spark, days[:1]), path, whole=True)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_one_message_from_an_impossible_time_stops_no_report(spark):
+    body = '{"city":"a","province":"p","temperature":1.0,"humidity":1,"wind_speed":1.0,"timestamp":%d}'
+    times = [1748822400, 1748829600, -9223372036850, 9223372036850]
+    m = _messages(spark, [body % t for t in times])
+    typed = spark.createDataFrame([(1, "a", "p", 10.5, 20.5)], "location_id long, city string, admin_name string, lat double, lng double")
+    assert [(r.n_readings, r.avg_temp) for r in grid_cell_daily_means(m, typed).collect()] == [(2, 1.0)]
+    assert [r.n_readings for r in station_neighbour_check(m, typed).collect()] == [2]
+    gap, = city_silence_gaps(m).drop("gap_start").collect()
+    assert (gap.n_readings, round(gap.max_gap_s)) == (3, 1748822400 + 9223372036850)
+    assert [r.filled for r in hourly_gap_fill(m).orderBy("hour_start").collect()] == [False, True, False]

@@ -15,8 +15,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline import schemas
-from gustline.sources.tables import read_stats_folder
+from gustline.operators.sink import sink_latest_means
+from gustline.sources.tables import read_stats_folder, read_stats_log
 from gustline.streaming.changelog import StreamReplay
+from gustline.streaming.progress import ProgressLog, read_progress
+from gustline.streaming.saved_state import open_windows
 from gustline.streaming.stats_job import start_statistics_job
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -132,6 +135,39 @@ def test_real_stream_skips_redelivered_payloads(spark):
     assert sorted(_as_seconds(replay)) == got
 
 
+def test_closed_windows_count_copies_once_across_a_stop(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    topic, sink, ckpt = (os.path.join(root, n) for n in ("topic", "sink", "ckpt"))
+    # Batch 2 begins with a copy of batch 0's first message, whose window is still open.
+    copied = _messages(spark, [0]).where("msg_offset = 0").withColumn("msg_offset", F.lit(900).cast("long"))
+    for part in ([0, 1], [2, 3, 4, 5]):
+        for b in part:
+            rows = _messages(spark, [b])
+            (copied.unionByName(rows) if b == 2 else rows).coalesce(1).write.mode("append").parquet(topic)
+        start_statistics_job(spark, topic, sink, ckpt, mode="append", skip_redelivered=True, trigger={"availableNow": True},
+                             source_options={"maxFilesPerTrigger": 1}, idle_batches=part[-1] == 5).awaitTermination()
+    assert sorted(_as_seconds(read_stats_folder(spark, sink))) == EXPECTED_FINAL
+
+
+def test_a_stopped_job_tells_its_batches_and_open_windows(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    topic, sink, ckpt, log = (os.path.join(root, n) for n in ("topic", "sink", "ckpt", "log"))
+    _publish(spark, topic, range(6))
+    with ProgressLog(spark, log):
+        _run_stream(spark, topic, sink, ckpt)
+    figures = read_progress(spark, log).where("n_messages > 0").orderBy("batch_id").collect()
+    assert [(r.n_messages, r.n_late) for r in figures] == [(3, 0), (2, 0), (2, 0), (3, 1), (1, 0), (2, 1)]
+    assert figures[0].watermark is None and figures[2].watermark == datetime(2024, 1, 1, 0, 0, 20)
+    assert sorted(_as_seconds(open_windows(spark, ckpt))) == [(60, 5.0), (90, 15.0)]
+    written = read_stats_log(spark, sink)
+    local0 = datetime(2024, 1, 1, 7, 0, 0)
+    got = [(r.batch_id, int((r.window_start - local0).total_seconds()), r.avg_temp) for r in written.collect()]
+    assert sorted(got) == EXPECTED_UPDATES
+    # The newest means can be told from the table alone.
+    newest = sorted(_as_seconds(sink_latest_means(written)))
+    assert newest == sorted({s: m for _, s, m in EXPECTED_UPDATES}.items())
+
+
 @pytest.mark.xfail(strict=True, reason="Spark's streaming de-duplication drops rows behind the "
                    "watermark by event time; the batch replay keeps them while their window is open")
 def test_real_dedup_stream_keeps_late_rows_of_open_windows(spark):
