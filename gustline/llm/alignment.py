@@ -18,7 +18,7 @@ import os
 import re
 from functools import lru_cache
 from heapq import merge
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -56,7 +56,7 @@ def words_of(text: str, most: int = 1 << 20):
 class Aligner:
     """Aligned tokens of words, each found once and remembered by number."""
 
-    def __init__(self, byte_level: str, pieces: bytes, remembered: int = 800_000):
+    def __init__(self, byte_level: str, pieces: bytes, remembered: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._a = Tokenizer.from_str(byte_level)
         self._a.no_truncation()
@@ -70,6 +70,11 @@ class Aligner:
         names = [b.id_to_piece(i) for i in range(b.get_piece_size())]
         self._bytes_b = {i: bytes([int(s[3:5], 16)]) if b.is_byte(i) else s.replace("▁", " ").encode() for i, s in enumerate(names)}
         self._space = b.piece_to_id("▁")
+        most = 1 + max(*self._bytes_a, *self._bytes_b)
+        self._sizes_a, self._sizes_b = (np.array([len(of.get(i, b"")) for i in range(most)]) for of in (self._bytes_a, self._bytes_b))
+        #: Each id as text: within a side of a group, at the end of the side of A, and at the end of the group.
+        self._texts = [b"%d%s" % (i, mark) for i in range(most) for mark in (b",", b"|", b";")]
+        self._text_sizes = np.array(list(map(len, self._texts)))
         self._most = remembered
         self.forget()
 
@@ -83,6 +88,17 @@ class Aligner:
     def full(self) -> bool:
         return len(self.groups) > self._most
 
+    def read(self, texts):
+        """Learn the words of texts, many at a time."""
+        new: set[str] = set()
+        for text in texts:
+            for words in words_of(text):
+                new.update(words)
+                if len(new) > AT_ONCE:
+                    self.learn(new)
+                    new = set()
+        self.learn(new)
+
     def learn(self, words: set[str]):
         """Encode and align words not met before."""
         new = [w for w in words if w not in self.numbers]
@@ -107,23 +123,25 @@ class Aligner:
         return b"".join(map(self._bytes_a.get, a)) == text == b"".join(map(self._bytes_b.get, b))
 
     def _align(self, a: list[list[int]], b: list[list[int]]):
-        """Groups of each word as text, all links as pairs of ids, and the number of links of each word."""
-        groups, pairs, links = [], [], []
-        size_a, size_b = self._bytes_a, self._bytes_b
-        for left, right in zip(a, b):
-            texts, j, end_a, end_b, first_a, first_b = [], 0, 0, 0, 0, 0
-            for i, token in enumerate(left):
-                end_a += len(size_a[token])
-                while end_b < end_a:
-                    end_b += len(size_b[right[j]])
-                    j += 1
-                if end_a == end_b:
-                    texts.append(f"{','.join(map(str, left[first_a:i + 1]))}|{','.join(map(str, right[first_b:j]))}")
-                    pairs.append(right[j - 1] << 32 | token)
-                    first_a, first_b = i + 1, j
-            groups.append(";".join(texts).encode())
-            links.append(len(texts))
-        return groups, np.array(pairs, np.int64), np.array(links, np.int64)
+        """Groups of each word as text, all links as pairs of ids, and the number of links of each word.
+
+        Both sides of a word have the same bytes, so all words are aligned at once, as one long text.
+        """
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+        ends_a, ends_b = np.cumsum(self._sizes_a[ids_a]), np.cumsum(self._sizes_b[ids_b])
+        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        until_a, until_b = (np.cumsum([0, *map(len, side)]) for side in (a, b))
+        links = np.diff(np.searchsorted(last_a, until_a))
+        # Each group's tokens of A stand before its tokens of B.
+        before_b = np.concatenate([[0], last_b + 1])
+        place_a, place_b = np.arange(len(ids_a)), np.arange(len(ids_b))
+        texts = np.empty(len(ids_a) + len(ids_b), np.int64)
+        texts[place_a + before_b[np.searchsorted(last_a, place_a)]] = 3 * ids_a + np.isin(place_a, last_a)
+        texts[place_b + last_a[np.searchsorted(last_b, place_b)] + 1] = 3 * ids_b + 2 * np.isin(place_b, last_b)
+        text = b"".join(map(self._texts.__getitem__, texts.tolist()))
+        cuts = np.concatenate([[0], np.cumsum(self._text_sizes[texts])])[until_a + until_b].tolist()
+        groups = [text[start:max(start, end - 1)] for start, end in zip(cuts, cuts[1:])]
+        return groups, ids_b[last_b] << 32 | ids_a[last_a], links
 
 
 @lru_cache(maxsize=1)
@@ -147,10 +165,9 @@ class Chunk:
         self.size = 0
 
     def add(self, doc_id, text: str):
-        known, parts = self._aligner, []
-        for words in words_of(text):
-            known.learn(set(words))
-            parts.append(np.fromiter(map(known.numbers.__getitem__, words), np.int64, len(words)))
+        """Add a document whose words were learnt."""
+        known = self._aligner
+        parts = [np.fromiter(map(known.numbers.__getitem__, words), np.int64, len(words)) for words in words_of(text)]
         words = np.concatenate(parts) if text else np.zeros(0, np.int64)
         counts = known.counts[words]
         if (counts[:, 0] < 0).any():
@@ -286,13 +303,17 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, parts: int =
 
         for batch in batches:
             ids = batch["doc_id"].astype(object)
+            aligner.read(batch["text"])
             for doc_id, text in zip(ids.where(ids.notna(), None), batch["text"]):
                 chunk.add(doc_id, text)
                 if chunk.size >= CHUNK:
                     yield from closed()
-                    if aligner.full():
-                        aligner.forget()
                     number, chunk = number + 1, Chunk(aligner)
+            if aligner.full():
+                # Numbers of words end here, so the chunk that uses them does too.
+                yield from closed()
+                aligner.forget()
+                number, chunk = number + 1, Chunk(aligner)
         yield from closed()
 
     path = f"{run_folder(spark, 'alignment')}/runs"
