@@ -53,20 +53,21 @@ def sketch_pairs(texts: DataFrame, keys: list[str], samples: int) -> DataFrame:
     ``texts`` has ``keys``, which tell rows apart, and ``common``, ``rest`` and
     ``other``: the texts are ``common + rest`` and ``common + other``, and
     ``common`` ends with a word. Words are what spaces, tabs and line ends
-    separate. Returns ``keys`` and the samples a0, a1, ... and b0, b1, ...
+    separate; empty words count for nothing, and all samples of a text without
+    words are zero. Returns ``keys`` and the samples a0, a1, ... and b0, b1, ...
     """
     parts = F.posexplode(F.array("common", "rest", "other")).alias("part", "text")
     words = F.explode(F.split("text", " ", -1)).alias("word")
     counted = (
         texts.select(*keys, parts).select(*keys, "part", words).select(*keys, "part", F.xxhash64("word").alias("term"))
         .groupBy(*keys, "term").agg(F.count_if(F.col("part") != 2).alias("a"), F.count_if(F.col("part") != 1).alias("b"))
-        # The logarithm of zero is null.
-        .select(*keys, "term", F.ln("a").alias("a"), F.ln("b").alias("b"))
+        # The logarithm of zero is null. The empty word's row stays, so that no text is lost.
+        .select(*keys, "term", *[F.when(F.col("term") != F.xxhash64(F.lit("")), F.ln(side)).alias(side) for side in "ab"])
     )
     values = []
     for i in range(samples):
         a, b = weighted_samples(F.col("term"), [F.col("a"), F.col("b")], i)
-        values += [F.min(a).bitwiseAND(F.lit(0x7FFFFFFF)).alias(f"a{i}"), F.min(b).bitwiseAND(F.lit(0x7FFFFFFF)).alias(f"b{i}")]
+        values += [F.coalesce(F.min(value).bitwiseAND(F.lit(0x7FFFFFFF)), F.lit(0)).alias(f"{side}{i}") for side, value in (("a", a), ("b", b))]
     return counted.groupBy(*keys).agg(*values)
 
 
@@ -133,22 +134,27 @@ def fingerprint_edits(docs: DataFrame, samples: int = 16, id_col: str = "doc_id"
     edited = rows.join(heads, "key").select(
         "key", F.xxhash64("text").alias("own"), "text", F.substring("text", F.lit(1), F.length("text") - cut).alias("kept"),
         F.substring("head", F.lit(1), cut).alias("head"))
+    # What the result tells of a text travels with its words, so that whole texts are shuffled once.
+    facts = ["key", "own", "copies", "n_chars", "edited_sha256"]
+    different = edited.groupBy("key", "own").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("text", "kept", "head")])
     spaced = [F.translate(c, "\n\r\t", "   ").alias(c) for c in ("text", "kept", "head")]
     # The word that the cut goes through belongs to neither side of it.
     whole = F.length("kept") - F.length(F.substring_index("kept", " ", -1))
-    pairs = edited.dropDuplicates(["key", "own"]).select("key", "own", *spaced).select(
-        "key", "own", F.substring("text", F.lit(1), whole - 1).alias("common"),
+    pairs = different.select(
+        "key", "own", "copies", F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.concat("kept", "head"), 256).alias("edited_sha256"), *spaced,
+    ).select(
+        *facts, F.substring("text", F.lit(1), whole - 1).alias("common"),
         F.substring("text", whole + 1, F.length("text")).alias("rest"),
         F.concat(F.substring("kept", whole + 1, F.length("kept")), "head").alias("other"))
     with small_methods(docs.sparkSession):
-        marks = materialize(sketch_pairs(pairs, ["key", "own"], samples))
-    details = edited.select("key", "own", F.length("text").cast("long").alias("n_chars"),
-                            F.sha2(F.concat("kept", "head"), 256).alias("edited_sha256"))
+        marks = materialize(sketch_pairs(pairs, facts, samples))
     # Of several texts with one id the first by hash stands for the id.
     following = marks.join(marks.groupBy("key").agg(F.min("own").alias("own")), ["key", "own"])
     following = following.select(F.col("key").alias("next_key"), *[F.col(f"a{i}").alias(f"c{i}") for i in range(samples)])
     return (
-        details.join(marks, ["key", "own"]).join(links.select("key", "next_key"), "key").join(following, "next_key")
+        marks.join(links.select("key", "next_key"), "key").join(following, "next_key")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
         .select(F.when(F.col("key") != least, F.col("key")).alias("doc_id"), "n_chars", "edited_sha256",
                 _hex("a", samples).alias("fingerprint"), _hex("b", samples).alias("edited_fingerprint"),
                 _likeness("a", "b", samples).alias("near_edited"), _likeness("a", "c", samples).alias("near_next"))
