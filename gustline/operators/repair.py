@@ -38,29 +38,38 @@ def _repaired(field: T.StructField) -> Column:
     return number
 
 
-def repaired_readings(messages: DataFrame) -> DataFrame:
-    """Messages that repairs change: misspelled field names (other case),
-    numbers sent as text, fractional humidity and times in milliseconds.
+def with_repairs(messages: DataFrame, *keep: str) -> DataFrame:
+    """Every message decoded, with what can be repaired: misspelled field names
+    (other case), numbers sent as text, fractional humidity and times in
+    milliseconds.
 
-    Returns the six fields and the event time after repair, and the names of
-    the fields that differ from strict decoding. Only messages that strict
-    decoding leaves with a gap or an implausible time are parsed again.
+    Returns the columns ``keep``, the six fields and the event time after repair,
+    and in ``repaired`` the names of the fields that differ from strict decoding.
+    Only messages that strict decoding leaves with a gap or an implausible time
+    are parsed again.
     """
     names = schemas.READING_FIELDS
     low, high = MILLISECONDS
-    gap = F.lit(False)
+    doubtful = F.coalesce(F.col("timestamp").between(low, high), F.lit(False))
     for name in names:
-        gap = gap | F.col(name).isNull()
-    strict = with_decoded(messages, "msg_offset", "payload").where(gap | F.col("timestamp").between(low, high))
+        doubtful = doubtful | F.col(name).isNull()
+    strict = with_decoded(messages, *dict.fromkeys([*keep, "payload"]))
     body = payload_text(F.col("payload"))
-    parsed = strict.select("msg_offset", *names, body.alias("body"), F.inline(F.array(F.struct(json_texts(body).alias("texts")))))
-    fixed = parsed.where(F.col("texts").isNotNull() & F.col("body").rlike(r"\S")).select(
-        "msg_offset",
+    texts = F.when(doubtful & body.rlike(r"\S"), json_texts(body))
+    parsed = strict.select(*keep, *names, body.alias("body"), F.inline(F.array(F.struct(texts.alias("texts")))))
+    again = F.col("texts").isNotNull()
+    fixed = parsed.select(
+        *keep,
         F.struct(*names).alias("strict"),
-        *[F.coalesce(F.col(f.name), _repaired(f)).alias(f.name) for f in schemas.READING.fields],
+        again.alias("again"),
+        *[F.coalesce(F.col(f.name), F.when(again, _repaired(f))).alias(f.name) for f in schemas.READING.fields],
     )
-    seconds = F.when((F.col("timestamp") >= low) & (F.col("timestamp") < high), F.col("timestamp") / 1000).otherwise(F.col("timestamp"))
-    fixed = fixed.withColumn("timestamp", seconds)
+    milliseconds = F.col("again") & (F.col("timestamp") >= low) & (F.col("timestamp") < high)
+    fixed = fixed.withColumn("timestamp", F.when(milliseconds, F.col("timestamp") / 1000).otherwise(F.col("timestamp")))
     differing = F.filter(F.array(*[F.when(~F.col(n).eqNullSafe(F.col(f"strict.{n}")), n) for n in sorted(names)]), lambda n: n.isNotNull())
-    return fixed.select("msg_offset", *names, event_time(F.col("timestamp")).alias("event_time"),
-                        differing.alias("repaired")).where(F.size("repaired") > 0)
+    return fixed.select(*keep, *names, event_time(F.col("timestamp")).alias("event_time"), differing.alias("repaired"))
+
+
+def repaired_readings(messages: DataFrame) -> DataFrame:
+    """The messages that repairs change (see ``with_repairs``)."""
+    return with_repairs(messages, "msg_offset").where(F.size("repaired") > 0)
