@@ -82,3 +82,18 @@ STATS_COLUMNS = [f.name for f in STATS.fields]
 STATS_LOG = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("written_at", T.TimestampType()), *STATS.fields]
 )
+
+# Past conditions, one row per location and hour; ``attempts`` is how many times
+# the provider was asked before it answered.
+HISTORY = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("province", T.StringType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("humidity", T.IntegerType()),
+        T.StructField("wind_speed", T.DoubleType()),
+        T.StructField("timestamp", T.LongType()),
+        T.StructField("attempts", T.IntegerType()),
+    ]
+)

@@ -32,6 +32,13 @@ CHUNK_SIZE = 56
 TICK_EPOCH = "2025-06-02 00:00:00"
 TICK_SECONDS = 30
 
+# A provider call may take so long, within a tick; a task makes so many at a time.
+CALL_SECONDS = 20.0
+CALLS_AT_ONCE = 8
+
+# How often a call for past conditions is made before it is given up.
+HISTORY_ATTEMPTS = 3
+
 # Decimal places kept for temperature and wind speed in a reading.
 MEASURE_SCALE = 2
 

@@ -26,43 +26,90 @@ from gustline import schemas, settings
 Transport = Callable[[Sequence[float], Sequence[float], Sequence[str]], Sequence[Sequence[float]]]
 
 
+def _calls_in_time():
+    """A function that makes several calls at once and waits for each only so
+    long. It is made here so that it travels with the tasks."""
+    import queue
+    import threading
+    import time
+
+    def answers(ask, calls: list, at_once: int, seconds: float, clock) -> list:
+        """``(answer, time of the answer)`` for each call, in their order; the
+        answer is None for a call that fails or takes over ``seconds``."""
+        ended, out, deadlines, waiting = queue.Queue(), [None] * len(calls), {}, iter(range(len(calls)))
+
+        def call(i):
+            try:
+                answer = ask(*calls[i])
+            except Exception:
+                answer = None
+            ended.put((i, answer, clock()))
+
+        while True:
+            while len(deadlines) < at_once and (i := next(waiting, None)) is not None:
+                deadlines[i] = time.monotonic() + seconds
+                threading.Thread(target=call, args=(i,), daemon=True).start()
+            if not deadlines:
+                return out
+            try:
+                i, answer, at = ended.get(timeout=max(0.0, min(deadlines.values()) - time.monotonic()))
+                if deadlines.pop(i, None) is not None:  # else it came too late
+                    out[i] = answer, at
+            except queue.Empty:
+                now = time.monotonic()
+                for i in [i for i, end in deadlines.items() if end <= now]:
+                    del deadlines[i]
+                    out[i] = None, clock()
+
+    return answers
+
+
 def fetch_conditions(requests: DataFrame, transport: Transport,
                      variables: Sequence[str] = settings.VARIABLES,
-                     clock: Callable[[], datetime] | None = None) -> DataFrame:
+                     clock: Callable[[], datetime] | None = None,
+                     at_once: int = settings.CALLS_AT_ONCE, seconds: float = settings.CALL_SECONDS) -> DataFrame:
     """Look up every request (``request_id, tick, locations``); returns
     provider calls: the request plus ``fetched_at`` and ``responses``.
     ``clock`` (default: the executor's UTC clock) stamps each answer.
 
+    Each task makes up to ``at_once`` calls at a time, from several threads. A
+    call that takes over ``seconds`` has failed; it makes room for the next one,
+    and an answer that still comes is ignored.
+    """
+    variables = list(variables)
+    return fetch_calls(requests, lambda lats, lngs, tick: transport(lats, lngs, variables), clock, at_once, seconds)
+
+
+def fetch_calls(requests: DataFrame, ask: Callable[[list, list, int], Sequence[Sequence[float]] | None],
+                clock: Callable[[], datetime] | None = None,
+                at_once: int = settings.CALLS_AT_ONCE, seconds: float = settings.CALL_SECONDS) -> DataFrame:
+    """``fetch_conditions`` with a provider that is also told the request's tick.
+
     Everything the tasks run is defined here or passed in, so it travels
     with the task and executors need not have this package installed.
     """
-    variables = list(variables)
     out_schema = schemas.PROVIDER_CALL
     answers_type = pa.list_(pa.list_(pa.float64()))
+    in_time = _calls_in_time()
     if clock is None:
         def clock() -> datetime:
             return datetime.now(timezone.utc)
 
+    def numbers(locations, tick):
+        got = ask([float(place["lat"]) for place in locations], [float(place["lng"]) for place in locations], tick)
+        return None if got is None else [[float(v) for v in a] for a in got]
+
     def lookup(batches):
         for batch in batches:
-            cols = batch.to_pydict()
-            answers, fetched = [], []
-            for locs in cols["locations"]:
-                try:
-                    lats = [float(l["lat"]) for l in locs]
-                    lngs = [float(l["lng"]) for l in locs]
-                    got = transport(lats, lngs, variables)
-                    answers.append(None if got is None else [[float(v) for v in a] for a in got])
-                except Exception:
-                    answers.append(None)
-                fetched.append(clock())
+            calls = list(zip(batch.column("locations").to_pylist(), batch.column("tick").to_pylist()))
+            got = in_time(numbers, calls, at_once, seconds, clock)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("request_id"),
                     batch.column("tick"),
-                    pa.array(fetched, type=pa.timestamp("us", tz="UTC")),
+                    pa.array([at for _, at in got], type=pa.timestamp("us", tz="UTC")),
                     batch.column("locations"),
-                    pa.array(answers, type=answers_type),
+                    pa.array([answer for answer, _ in got], type=answers_type),
                 ],
                 names=out_schema.fieldNames(),
             )

@@ -80,6 +80,11 @@ def read_stats_folder(spark: SparkSession, path: str) -> DataFrame:
     return _or_empty(lambda: spark.read.schema(schemas.STATS).option("recursiveFileLookup", "true").parquet(path), schemas.STATS, spark)
 
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Past conditions fetched so far, one row per location and hour."""
+    return _or_empty(lambda: spark.read.schema(schemas.HISTORY).parquet(path), schemas.HISTORY, spark)
+
+
 def read_stats_log(spark: SparkSession, path: str) -> DataFrame:
     """A statistics table written by one stream, with each row's batch and time of writing."""
     columns = [f.name for f in schemas.STATS_LOG.fields]
