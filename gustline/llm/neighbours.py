@@ -191,12 +191,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 2
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         ids, x = m["id"].to_numpy(), np.stack(m["vector"].to_numpy())
         found = []
-        most = min(len(ids), 2 * k + 2)
+        most, longest = min(len(ids), 2 * k + 2), np.linalg.norm(x, axis=1).max()
         for a in range(0, len(q), 256):
             own, y = q["id"].to_numpy()[a:a + 256], np.stack(q["vector"].to_numpy()[a:a + 256])
             rough = y @ x.T
             rough[own[:, None] == ids] = -np.inf
             best = np.argpartition(-rough, most - 1, axis=1)[:, :most]
+            # Where more vectors than that tie with the k-th, those of the smallest ids are taken.
+            kth = -np.sort(-np.take_along_axis(rough, best, 1), axis=1)[:, min(k, most) - 1]
+            least = kth - 1e-12 * np.linalg.norm(y, axis=1) * longest
+            for i in np.flatnonzero((rough >= least[:, None]).sum(axis=1) > most):
+                tied = np.flatnonzero(rough[i] >= least[i])
+                best[i] = tied[np.lexsort((ids[tied], -(x[tied] * y[i]).sum(axis=1)))[:most]]
             # The same sum for the same vectors everywhere, so that ties are ties.
             exact = np.stack([(x[b] * v).sum(axis=1) for b, v in zip(best, y)])
             exact[np.take_along_axis(rough, best, 1) == -np.inf] = -np.inf
