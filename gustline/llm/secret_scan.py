@@ -3,8 +3,8 @@
 Three patterns find assigned credentials, access keys and long hex strings. A
 battery of tests finds the rest. Every long unbroken string is taken for hex,
 base 32 or base 64 text by its letters; it stays a suspect if that alphabet's
-kinds of characters are as frequent as chance has it (chi-squared), change as
-often (runs) and don't depend on the one before (serial correlation). Ordinary
+characters and their kinds are as frequent as chance has it (chi-squared), change
+as often (runs) and don't depend on the one before (serial correlation). Ordinary
 long words must then be ruled out: the likelihood of the string as random over
 that as ordinary writing is an e-value, which grows with its length, and the
 suspects of a document are reported by the e-value form of Benjamini-Hochberg.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -46,8 +47,15 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _chi_squared(chi: float, free: int) -> float:
+    """The chance of a larger value, by Wilson-Hilferty: the cube root of
+    chi-squared over its freedom is about normal."""
+    z = ((chi / free) ** (1 / 3) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free))
+    return math.erfc(z / math.sqrt(2)) / 2
+
+
 def battery(token: str) -> tuple[float, float]:
-    """The least p-value of the three tests for randomness, times three, and
+    """The least p-value of the four tests for randomness, times four, and
     the log of the e-value against ordinary writing."""
     token = token.rstrip("=") or token
     sizes = next(s for pattern, s in ENCODINGS if pattern.fullmatch(token))
@@ -58,10 +66,8 @@ def battery(token: str) -> tuple[float, float]:
     # Kinds that chance gives less than one of are left to the e-value.
     tested = [k for k in range(4) if n * share[k] >= 1]
     chi = sum((counts[k] - n * share[k]) ** 2 / (n * share[k]) for k in tested)
-    free = max(1, len(tested) - 1)
-    # Wilson-Hilferty: the cube root of chi-squared over its freedom is about normal.
-    z = ((chi / free) ** (1 / 3) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free))
-    uniform = math.erfc(z / math.sqrt(2)) / 2
+    by_kind = _chi_squared(chi, max(1, len(tested) - 1))
+    by_character = _chi_squared(max(0.0, total * sum(c * c for c in Counter(token).values()) / n - n), total - 1)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     often = 1 - sum(s * s for s in share)
     runs = _two_sided((changes - (n - 1) * often) / math.sqrt((n - 1) * often * (1 - often) + 1e-9))
@@ -74,7 +80,7 @@ def battery(token: str) -> tuple[float, float]:
     for before, k in zip([0, *kinds], kinds):
         ordinary = SAME_KIND if k == before else (1 - SAME_KIND) / 3
         evidence += math.log(max(share[k], 1e-3)) - math.log(ordinary)
-    return min(1.0, 3 * min(uniform, runs, correlation)), evidence
+    return min(1.0, 4 * min(by_kind, by_character, runs, correlation)), evidence
 
 
 def random_strings(text: str, reject: float = 0.01, false_share: float = 0.001) -> list[tuple[int, int]]:
