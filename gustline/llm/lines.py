@@ -285,9 +285,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int =
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, with each line gone from the texts that an
     earlier line is at least ``similarity`` alike, and a last column
-    ``removed_lines`` with their places (null: none). Null texts stay null; rows
-    without an id stay as they are."""
+    ``removed_lines`` with their places (null: none), in place of a column of that
+    name if there is one. Null texts stay null; rows without an id stay as they are."""
     gone = repeated_lines(docs, similarity, width, crowd, id_col, text_col).select(F.col("doc_id").alias("_lines_of"), F.col("lines").alias("_lines"))
     joined = docs.join(gone, docs[id_col] == gone["_lines_of"], "left")
-    columns = [without_lines(F.col(c), F.col("_lines")).alias(c) if c == text_col else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.col("_lines").alias("removed_lines"))
+    columns = [without_lines(docs[c], gone["_lines"]).alias(c) if c == text_col else docs[c] for c in docs.columns if c.lower() != "removed_lines"]
+    return joined.select(*columns, gone["_lines"].alias("removed_lines"))
