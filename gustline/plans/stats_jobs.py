@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import placement as P, series as S, windows as W
+from gustline.operators.weather_map import hourly_temperature_map
 from gustline.plans.catalog_jobs import typed_catalog
 from gustline.sources.tables import read_messages
 
@@ -89,6 +90,11 @@ def grid_cell_daily_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.grid_cell_daily_means(_m(spark, data_dir), typed_catalog(spark, data_dir))
 
 
+def hourly_temperature_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperatures on a half-degree grid, between the stations too."""
+    return hourly_temperature_map(_m(spark, data_dir), typed_catalog(spark, data_dir))
+
+
 def station_neighbour_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations' daily mean temperatures against those of their neighbours."""
     return P.station_neighbour_check(_m(spark, data_dir), typed_catalog(spark, data_dir))
