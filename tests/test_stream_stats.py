@@ -20,7 +20,7 @@ from gustline.sources.tables import read_stats_folder, read_stats_log
 from gustline.streaming.changelog import StreamReplay
 from gustline.streaming.progress import ProgressLog, read_progress
 from gustline.streaming.saved_state import open_windows
-from gustline.streaming.stats_job import start_statistics_job
+from gustline.streaming.stats_job import batch_writer, start_statistics_job
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 SCRIPT = [
@@ -108,6 +108,15 @@ def test_real_stream_matches_script(spark, stop_after):
     assert sorted(_as_seconds(got)) == sorted((s, m) for _, s, m in EXPECTED_UPDATES)
 
 
+def test_all_parts_of_a_batch_are_computed_before_the_write(spark):
+    def cached():
+        return [r.numCachedPartitions() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()]
+
+    before, seen = cached(), []
+    batch_writer(lambda batch: seen.extend(cached()))(spark.range(0, 100, 1, 7), 0)
+    assert before.count(7) + 1 == seen.count(7)
+
+
 def test_real_stream_append_mode_writes_closed_windows_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     topic, sink, ckpt = (os.path.join(root, n) for n in ("topic", "sink", "ckpt"))
