@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from gustline.plans.registry import jobs
 from gustline.session import tune
 from gustline.sources.topic import KafkaTopic
-from gustline.streaming.stats_job import start_statistics_job
+from gustline.streaming.stats_job import small_splits, start_statistics_job
 
 
 def main(argv=None) -> None:
@@ -45,7 +45,8 @@ def main(argv=None) -> None:
     if a.job == "follow":
         source = KafkaTopic(a.data_dir.removeprefix("kafka:")) if a.data_dir.startswith("kafka:") else a.data_dir
         trigger = {"availableNow": True} if a.caught_up else None
-        start_statistics_job(spark, source, a.out, a.checkpoint, trigger=trigger).awaitTermination()
+        with small_splits(spark):
+            start_statistics_job(spark, source, a.out, a.checkpoint, trigger=trigger).awaitTermination()
         return
     df = registry[a.job](spark, a.data_dir)
     if a.out:

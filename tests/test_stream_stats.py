@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from gustline import schemas
 from gustline.operators.sink import sink_latest_means
 from gustline.sources.tables import read_stats_folder, read_stats_log
+from gustline.sources.topic import read_topic_stream
 from gustline.streaming.changelog import StreamReplay
 from gustline.streaming.progress import ProgressLog, read_progress
 from gustline.streaming.saved_state import open_windows
-from gustline.streaming.stats_job import batch_writer, start_statistics_job
+from gustline.streaming.stats_job import batch_writer, small_splits, start_statistics_job, write_batches
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 SCRIPT = [
@@ -117,6 +118,17 @@ def test_all_parts_of_a_batch_are_computed_before_the_write(spark):
     assert before.count(7) + 1 == seen.count(7)
 
 
+def test_many_tasks_read_a_small_file(spark):
+    root, seen = tempfile.mkdtemp(prefix="stream-"), []
+    # Random bytes made up for the test, as they stay as long when compressed.
+    rows = spark.range(0, 4000, 1, 1).selectExpr("id AS msg_offset", "unhex(sha2(string(rand(1)), 512)) AS payload")
+    rows.write.option("parquet.block.row.count.limit", 500).parquet(f"{root}/topic")
+    with small_splits(spark):
+        write_batches(read_topic_stream(spark, f"{root}/topic"), lambda batch: seen.append(batch.rdd.getNumPartitions()),
+                      f"{root}/ckpt", trigger={"availableNow": True}).awaitTermination()
+    assert seen[0] > 2
+
+
 def test_real_stream_append_mode_writes_closed_windows_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     topic, sink, ckpt = (os.path.join(root, n) for n in ("topic", "sink", "ckpt"))
