@@ -129,6 +129,16 @@ def test_many_tasks_read_a_small_file(spark):
     assert seen[0] > 2
 
 
+def test_a_batch_is_checked_for_rows_just_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-")
+    topic, sink, ckpt = (os.path.join(root, n) for n in ("topic", "sink", "ckpt"))
+    _publish(spark, topic, range(1))
+    checks = []
+    monkeypatch.setattr(type(spark.range(1)), "isEmpty", lambda self: checks.append(self))
+    _run_stream(spark, topic, sink, ckpt)
+    assert read_stats_folder(spark, sink).count() and not checks
+
+
 def test_real_stream_append_mode_writes_closed_windows_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     topic, sink, ckpt = (os.path.join(root, n) for n in ("topic", "sink", "ckpt"))
