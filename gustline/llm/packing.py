@@ -9,6 +9,8 @@ partitions, until one task is left, so padding doesn't grow with their number.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from functools import lru_cache
 
@@ -16,25 +18,60 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from gustline.llm.bpe import vocabulary_source
 from gustline.workspace import materialize
 
 
+#: Rules by which a vocabulary composes letters, ignores case and cuts texts into pieces.
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Latin, Cyrillic and Chinese characters for which Python's lower() and ``COMMON_PIECES`` do the same.
+COMMON = r"\t\n\r -~¡-¬®-įı-ňŊ-ſЀ-џ‐-‧€一-龥"
+LOWER, NUMBERS = "a-zªµºß-öø-ſа-џ一-龥", "0-9²³¹¼-¾"
+UNCOMMON = re.compile(f"[^{COMMON}]")
+COMMON_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LOWER}]+|[{NUMBERS}]|[^\\s{LOWER}{NUMBERS}]+")
+
+
+def _cuts_by_rule(config: dict) -> bool:
+    """Whether a vocabulary has these rules, and marks the last id of each piece."""
+    steps = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return ((config["normalizer"] or {}).get("normalizers") == NORMALIZERS and [s["type"] for s in steps] == ["Split", "ByteLevel"]
+            and steps[0] == {"type": "Split", "pattern": {"Regex": PIECES}, "behavior": "Removed", "invert": True}
+            and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"] and config["model"].get("end_of_word_suffix") == "</w>")
+
+
 class WordEncoder:
     """Ids of whole texts by a vocabulary that never joins words across spaces
-    or line ends, so that each word is encoded once and remembered."""
+    or line ends, so that each word is encoded once and remembered.
+
+    If the vocabulary also cuts words by the rules above, texts of common characters are
+    cut here and their pieces remembered: there are far fewer than words, as these
+    differ in case and punctuation too, and they only need the vocabulary's merges."""
 
     def __init__(self, source: str, remembered: int = 1_000_000):
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._mark_id, self._mark = max((i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items())
+        added = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._mark_id, self._mark = max((i, s) for s, i in added.items())
         self._known: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
         self._remembered = remembered
+        self._special = list(added)
+        self._merges = None
+        if _cuts_by_rule(json.loads(source)):
+            self._merges = Tokenizer(self._tokenizer.model)
+            self._merges.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            vocabulary = self._tokenizer.get_vocab()
+            self._last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self._last[[i for s, i in vocabulary.items() if s.endswith("</w>")]] = True
 
     def encode(self, text: str) -> bytes:
+        if self._merges and (text.isascii() or not UNCOMMON.search(text)) and not any(s in text for s in self._special):
+            return self._by_pieces(text)
         words = text.replace("\n", " ").split(" ")
         known = self._known
         if len(known) > self._remembered:
@@ -51,6 +88,17 @@ class WordEncoder:
                 known[w] = np.array(self._tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return b"".join([known[w] for w in words])
 
+    def _by_pieces(self, text: str) -> bytes:
+        pieces, known = COMMON_PIECES.findall(text.lower()), self._pieces
+        if len(known) > self._remembered:
+            known.clear()
+        if new := [p for p in set(pieces) if p not in known]:
+            ids = np.array(self._merges.encode(" ".join(new), add_special_tokens=False).ids, dtype="<u4")
+            cuts = [0, *(4 * np.flatnonzero(self._last[ids]) + 4).tolist()]
+            raw = ids.tobytes()
+            known.update((p, raw[a:b]) for p, a, b in zip(new, cuts, cuts[1:]))
+        return b"".join([known[p] for p in pieces])
+
 
 @lru_cache(maxsize=2)
 def _loaded(source: str) -> WordEncoder:
