@@ -33,12 +33,39 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+#: A random number for each value of each of a word's first bytes; a word's hash is
+#: the sum of its own. Longer words are hashed by themselves.
+BYTES = 128
+NUMBERS = np.random.RandomState(1).randint(0, 1 << 64, BYTES * 256, dtype=np.uint64)
+
+
+def _word_hashes(lines: list[str]) -> np.ndarray:
+    """Hashes of the words of lines, which single spaces part."""
+    if not lines:
+        return np.empty(0, dtype=np.uint64)
+    text = "\n".join(lines).encode()
+    codes = np.frombuffer(text, dtype=np.uint8)
+    ends = np.append(np.flatnonzero((codes == 32) | (codes == 10)), len(codes))
+    starts = np.append(0, ends[:-1] + 1)
+    # The space behind a word adds nothing to it.
+    index = np.arange(len(codes), dtype=np.int32)
+    index -= np.repeat(starts.astype(np.int32), np.diff(np.append(starts, len(codes))))
+    np.minimum(index, BYTES - 1, out=index)
+    index <<= 8
+    index |= codes
+    numbers = NUMBERS[index]
+    numbers[ends[:-1]] = 0
+    hashes = np.add.reduceat(numbers, starts)
+    for i in np.flatnonzero(ends - starts > BYTES):
+        hashes[i] = xxhash.xxh64_intdigest(text[starts[i]:ends[i]])
+    return hashes
+
+
 def shingled(texts: list[str], width: int) -> tuple[np.ndarray, ...]:
     """Lines that are not blank: the text and place of each, its hash, and for all
     their shingles together the line's number and the shingle's hash. Lines of
     fewer than ``width`` words have no shingle."""
-    owner, place, counts, hashes, words = [], [], [], [], []
-    digest = xxhash.xxh64_intdigest
+    owner, place, counts, lines = [], [], [], []
     for i, text in enumerate(texts):
         for j, line in enumerate(text.split("\n")):
             own = line.split()
@@ -46,18 +73,18 @@ def shingled(texts: list[str], width: int) -> tuple[np.ndarray, ...]:
                 owner.append(i)
                 place.append(j)
                 counts.append(len(own))
-                hashes.append(digest(" ".join(own)))
-                words += own
+                lines.append(" ".join(own))
     counts = np.array(counts, dtype=np.int64)
-    h = np.fromiter(map(digest, words), dtype=np.uint64, count=len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), dtype=np.uint64, count=len(lines))
+    # Few lines at a time stay in the processor's cache.
+    h = np.concatenate([_word_hashes(lines[i:i + 256]) for i in range(0, max(1, len(lines)), 256)])
     n = max(0, len(h) - width + 1)
     tokens = np.zeros(n, dtype=np.uint64)
     for k in range(width):
         tokens = _mix(tokens + h[k:k + n])
     line = np.repeat(np.arange(len(counts)), counts)
     inside = line[:n] == line[width - 1:width - 1 + n]
-    return (np.array(owner, dtype=np.int64), np.array(place, dtype=np.int32), np.array(hashes, dtype=np.uint64).view(np.int64),
-            line[:n][inside], tokens[inside])
+    return (np.array(owner, dtype=np.int64), np.array(place, dtype=np.int32), hashes.view(np.int64), line[:n][inside], tokens[inside])
 
 
 def _slices(batches, chars: int = 4_000_000):
