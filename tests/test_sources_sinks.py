@@ -12,7 +12,7 @@ import pytest
 
 from gustline import schemas
 from gustline.operators.catalog import catalog_load
-from gustline.sinks.tables import append_stats, append_stats_batch
+from gustline.sinks.tables import append_stats, append_stats_batch, land_stats_batch
 from gustline.sources.catalog_json import EmptyCatalog, read_catalog_json
 from gustline.sources.provider import fetch_conditions
 from gustline.sources.tables import read_stats_folder
@@ -124,4 +124,6 @@ def test_a_batch_written_again_lands_once(spark):
     for stream, batch in (("one", 0), ("one", 1), ("one", 1), ("other", 1)):
         assert append_stats_batch(rows, sink, stream, batch)
     assert not append_stats_batch(rows.limit(0), sink, "one", 2)
+    land_stats_batch(rows.limit(0), sink, "one", 2)
+    assert sorted(os.listdir(os.path.join(sink, "writer=one"))) == ["batch_id=0", "batch_id=1"]
     assert read_stats_folder(spark, sink).count() == 4

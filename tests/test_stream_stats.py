@@ -139,6 +139,17 @@ def test_a_batch_is_checked_for_rows_just_once(spark, monkeypatch):
     assert read_stats_folder(spark, sink).count() and not checks
 
 
+def test_a_batch_for_the_table_takes_one_job(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    topic, sink, ckpt = (os.path.join(root, n) for n in ("topic", "sink", "ckpt"))
+    _publish(spark, topic, range(2))
+    q = start_statistics_job(spark, topic, sink, ckpt, trigger={"availableNow": True},
+                             source_options={"maxFilesPerTrigger": 1}, idle_batches=False)
+    q.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(q.runId))) == len(q.recentProgress) == 2
+    assert sorted(_as_seconds(read_stats_folder(spark, sink))) == sorted((s, m) for b, s, m in EXPECTED_UPDATES if b < 2)
+
+
 def test_real_stream_append_mode_writes_closed_windows_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     topic, sink, ckpt = (os.path.join(root, n) for n in ("topic", "sink", "ckpt"))
